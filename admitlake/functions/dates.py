@@ -14,7 +14,7 @@ year takes the fallback year, else the result is empty; so is any other text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Unicode white space (Python's ``\s``), written without the Unicode flag so
@@ -45,18 +45,22 @@ def _int(c: Column) -> Column:
     return c.try_cast("int")
 
 
-def iso_date(text: Column, fallback_year: Column | str | None = None) -> Column:
-    """ISO date text of ``text`` (already stripped), or ``""``."""
+def _prepared(text: Column) -> Column:
+    """Text with a lower-case ordinal suffix after a digit removed."""
+    return F.regexp_replace(F.coalesce(text, F.lit("")), r"([0-9])(st|nd|rd|th)", "$1")
+
+
+def _fallback(fallback_year: Column | str | None) -> Column:
     if fallback_year is None:
         fb = F.lit(None).cast("string")
     elif isinstance(fallback_year, str):
         fb = F.lit(fallback_year)
     else:
         fb = fallback_year
-    fb_year = F.when(fb != "", _int(fb))
+    return F.when(fb != "", _int(fb))
 
-    s = F.regexp_replace(F.coalesce(text, F.lit("")), r"([0-9])(st|nd|rd|th)", "$1")
 
+def _iso_of_prepared(s: Column, fb_year: Column) -> Column:
     sy = F.regexp_extract(s, _SLASH, 3)
     slash = _fmt(
         F.when(F.length(sy) == 2, _int(sy) + 2000).otherwise(_int(sy)),
@@ -76,24 +80,53 @@ def iso_date(text: Column, fallback_year: Column | str | None = None) -> Column:
             .otherwise(F.lit("")))
 
 
+def iso_date(text: Column, fallback_year: Column | str | None = None) -> Column:
+    """ISO date text of ``text`` (already stripped), or ``""``.
+
+    A single expression; for wide projections prefer :func:`with_iso_date`,
+    which stages the prepared text as its own column so generated code stays
+    small.
+    """
+    return _iso_of_prepared(_prepared(text), _fallback(fallback_year))
+
+
+def with_iso_date(df: DataFrame, src: Column, dst: str,
+                  fallback_year: Column | str | None = None) -> DataFrame:
+    """Add ``dst``, the ISO date text of ``src``, in two projections.
+
+    The prepared text is computed once into a helper column that the date
+    shapes then read, instead of repeating the expression in every branch.
+    """
+    tmp = f"__{dst}_prepared"
+    fb = f"__{dst}_fallback"
+    staged = df.withColumn(tmp, _prepared(src)).withColumn(fb, _fallback(fallback_year))
+    return staged.withColumn(dst, _iso_of_prepared(F.col(tmp), F.col(fb))).drop(tmp, fb)
+
+
 def first_year(text: Column) -> Column:
     """First ``19xx`` or ``20xx`` in the text, or ``""``."""
     return F.regexp_extract(F.coalesce(text, F.lit("")), r"((19|20)[0-9]{2})", 1)
 
 
-def decision_date(status: Column, keyword: str, fallback_year: Column) -> Column:
-    """ISO date after ``<keyword> on`` in a status text, or ``""``.
-
-    The date is the run of letters, digits, spaces, commas, slashes and
-    hyphens after the keyword, stripped and read with :func:`iso_date`.
-    """
+def decision_piece(status: Column, keyword: str) -> Column:
+    """Stripped run of letters, digits, spaces, commas, slashes and hyphens
+    after ``<keyword> on`` in a status text (any case), or ``""``."""
     pattern = rf"(?i){keyword}{SP}+on{SP}+([A-Za-z0-9 ,/\-]+)"
     found = F.regexp_extract(F.coalesce(status, F.lit("")), pattern, 1)
-    piece = F.regexp_replace(found, rf"^{SP}+|{SP}+$", "")
-    return F.when(piece != "", iso_date(piece, fallback_year)).otherwise(F.lit(""))
+    return F.regexp_replace(found, rf"^{SP}+|{SP}+$", "")
+
+
+def with_decision_date(df: DataFrame, status: Column, keyword: str, dst: str,
+                       fallback_year: Column) -> DataFrame:
+    """Add ``dst``: the ISO date after ``<keyword> on`` in the status, read
+    with the date shapes and the fallback year, or ``""``."""
+    piece = f"__{dst}_piece"
+    df = df.withColumn(piece, decision_piece(status, keyword))
+    df = with_iso_date(df, F.col(piece), dst, fallback_year)
+    return df.withColumn(dst, F.when(F.col(piece) != "", F.col(dst)).otherwise(F.lit(""))).drop(piece)
 
 
 def strict_date(text: Column) -> Column:
     """Date of a ``yyyy-MM-dd`` text; impossible or other text gives null."""
     return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
-                  F.try_to_date(text, F.lit("yyyy-MM-dd")))
+                  F.try_to_date(text, "yyyy-MM-dd"))

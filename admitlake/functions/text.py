@@ -7,6 +7,7 @@ import html
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 # Unicode white space as Python's str.strip sees it (Java's Unicode \s plus
@@ -25,7 +26,7 @@ def collapse_ws(c: Column) -> Column:
     return F.regexp_replace(c, rf"(?U){WS}+", " ")
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def _unescape_batch(s: pd.Series) -> pd.Series:
     return s.map(lambda v: html.unescape(v) if isinstance(v, str) else v)
 

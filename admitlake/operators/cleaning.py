@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from admitlake.functions.dates import decision_date, first_year, iso_date, strict_date
+from admitlake.functions.dates import first_year, strict_date, with_decision_date, with_iso_date
+from admitlake.functions.frames import keep_where
 from admitlake.functions.metrics import first_number, validate_metric
 from admitlake.functions.terms import normalize_term
 from admitlake.functions.text import normalize_text as norm
@@ -30,8 +31,7 @@ def normalize_text(raw: DataFrame, columns: list[str] = RAW_KEYS,
 def normalize_dates(raw: DataFrame, fallback_year: str | None = None) -> DataFrame:
     """entry_id, added_on (normalized text) and its ISO form ``date_iso``."""
     txt = normalize_text(raw, ["added_on"])
-    return txt.select("entry_id", "added_on",
-                      iso_date(F.col("added_on"), fallback_year).alias("date_iso"))
+    return with_iso_date(txt, F.col("added_on"), "date_iso", fallback_year)
 
 
 def normalize_terms(raw: DataFrame) -> DataFrame:
@@ -46,10 +46,10 @@ def validate_metrics(raw: DataFrame) -> DataFrame:
     return txt.select("entry_id", *[validate_metric(F.col(k), k).alias(k) for k in SCORE_KINDS])
 
 
-def _decisions(txt: DataFrame) -> list:
+def _with_decisions(txt: DataFrame) -> DataFrame:
     fy = first_year(F.col("added_on"))
-    return [decision_date(F.col("status"), "accepted", fy).alias("accepted_on"),
-            decision_date(F.col("status"), "rejected", fy).alias("rejected_on")]
+    out = with_decision_date(txt, F.col("status"), "accepted", "accepted_on", fy)
+    return with_decision_date(out, F.col("status"), "rejected", "rejected_on", fy)
 
 
 def decision_dates(raw: DataFrame) -> DataFrame:
@@ -59,21 +59,22 @@ def decision_dates(raw: DataFrame) -> DataFrame:
     added-on text.
     """
     txt = normalize_text(raw, ["status", "added_on"])
-    return txt.select("entry_id", *_decisions(txt))
+    return _with_decisions(txt).select("entry_id", "accepted_on", "rejected_on")
 
 
 def decision_lag(raw: DataFrame) -> DataFrame:
     """Days from the decision date to the added-on date, per decided entry."""
     txt = normalize_text(raw, ["status", "added_on"])
-    dated = txt.select("entry_id", strict_date(iso_date(F.col("added_on"))).alias("added"),
-                       *_decisions(txt))
+    dated = _with_decisions(with_iso_date(txt, F.col("added_on"), "added_iso"))
+    dated = dated.select("entry_id", strict_date(F.col("added_iso")).alias("added"),
+                         "accepted_on", "rejected_on")
     decision = F.when(F.col("accepted_on") != "", F.lit("accepted")).when(
         F.col("rejected_on") != "", F.lit("rejected"))
     decided_text = F.when(F.col("accepted_on") != "", F.col("accepted_on")).otherwise(
         F.col("rejected_on"))
     out = dated.select("entry_id", decision.alias("decision"),
                        strict_date(decided_text).alias("decided"), "added")
-    out = out.filter(F.col("decision").isNotNull() & F.col("decided").isNotNull()
+    out = keep_where(out, F.col("decision").isNotNull() & F.col("decided").isNotNull()
                      & F.col("added").isNotNull())
     return out.select("entry_id", "decision", "decided",
                       F.datediff("added", "decided").cast("int").alias("lag_days"))
@@ -86,12 +87,13 @@ def clean_entries(raw: DataFrame, keep: list[str] = ("entry_id",)) -> DataFrame:
     date is ISO text without a fallback year, the term ``Season YYYY`` and
     implausible scores blank.  Missing values are always ``""``.
     """
-    t = normalize_text(raw, RAW_KEYS, keep=list(keep))
+    t = with_iso_date(normalize_text(raw, RAW_KEYS, keep=list(keep)),
+                      F.col("added_on"), "date_iso")
     return t.select(
         *keep,
         F.concat(F.col("program_name"), F.lit(", "), F.col("university_name")).alias("program"),
         F.col("masters_phd").alias("degree"),
-        iso_date(F.col("added_on")).alias("date_added"),
+        F.col("date_iso").alias("date_added"),
         "status",
         F.col("applicant_url").alias("url"),
         normalize_term(F.col("term")).alias("term"),
@@ -145,10 +147,13 @@ def pull_completeness(raw: DataFrame, late_days: int = 30) -> DataFrame:
     A row is late when its added-on date (read as ISO, a real date) lies more
     than ``late_days`` before the UTC date of ``scraped_at``.
     """
-    added = strict_date(iso_date(norm(F.col("added_on"))))
+    rows = with_iso_date(raw.select("pull_id", "scraped_at", "term",
+                                    norm(F.col("added_on")).alias("added_on")),
+                         F.col("added_on"), "added_iso")
+    added = strict_date(F.col("added_iso"))
     scraped_day = F.to_date(F.to_utc_timestamp(F.col("scraped_at"), F.current_timezone()))
     late = added.isNotNull() & (F.datediff(scraped_day, added) > late_days)
-    return raw.groupBy("pull_id").agg(
+    return rows.groupBy("pull_id").agg(
         F.count(F.lit(1)).cast("long").alias("n"),
         F.count_if(F.col("term").isNull()).cast("long").alias("no_badges"),
         F.count_if(late).cast("long").alias("late"),

@@ -16,6 +16,7 @@ from admitlake.schemas import CLEAN_KEYS, ENRICHED_KEYS, RAW_KEYS
 from admitlake.session import fresh_dir, table_path
 from admitlake.sources import json_records as JR
 from admitlake.sources.tables import append_table as _append
+from admitlake.sources.tables import materialize
 from admitlake.sources.tables import scan_table as _scan
 
 
@@ -78,7 +79,7 @@ def clean_entries(spark: SparkSession, tables_dir: str, target: str | None = Non
     The files (new generation under ``target``) carry the cleaned keys as
     written by the scraper's tools; the returned rows add ``entry_id``.
     """
-    cleaned = C.clean_entries(raw_entries(spark, tables_dir))
+    cleaned = materialize(spark, C.clean_entries(raw_entries(spark, tables_dir)), "stage/cleaned")
     JR.write_json_array(cleaned, target or fresh_dir(spark, "cleaned"), CLEAN_KEYS)
     return cleaned
 

@@ -107,3 +107,17 @@ def max_id(stored: DataFrame) -> DataFrame:
 
 __all__ = ["scan_table", "append_table", "writer_lock", "conform", "max_id",
            "table_exists", "path_exists", "APPLICANT_COLUMNS"]
+
+
+def materialize(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder under the shared folder and
+    read it back.
+
+    Cuts the lineage of a result that feeds several writes or actions, so it
+    is computed once and a lost executor costs a re-read, not a recompute.
+    """
+    from admitlake.session import fresh_dir
+
+    path = fresh_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
