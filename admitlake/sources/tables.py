@@ -121,3 +121,27 @@ def materialize(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     path = fresh_dir(spark, purpose)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+class TableRef:
+    """An applicants table: one folder new rows are appended to, plus any
+    earlier folders or files that belong to it but are never written.
+
+    Keeping stored history read-only lets a job add to a table whose earlier
+    part lives where it has no write access, without copying it.
+    """
+
+    def __init__(self, write_path: str, read_only: tuple[str, ...] = ()):
+        self.write_path = write_path.rstrip("/")
+        self.read_only = tuple(read_only)
+
+    def scan(self, spark: SparkSession) -> DataFrame:
+        parts = [p for p in self.read_only if path_exists(spark, p)]
+        if table_exists(spark, self.write_path):
+            parts.append(self.write_path)
+        if not parts:
+            return spark.createDataFrame([], APPLICANTS)
+        return conform(spark.read.schema(APPLICANTS).parquet(*parts))
+
+    def append(self, spark: SparkSession, batch: DataFrame, locked: bool = False) -> DataFrame:
+        return append_table(spark, batch, self.write_path, locked=locked)
