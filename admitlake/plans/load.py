@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from admitlake.operators import cleaning as C
 from admitlake.operators import loading as L
 from admitlake.operators import names as N
+from admitlake.operators import extraction as X
 from admitlake.plans import extract, standardize
+from admitlake.streaming import jobs as SJ
 from admitlake.plans.jobs import earlier_output, payload_records
-from admitlake.schemas import APPLICANT_COLUMNS, CLEAN_COLUMNS, ENRICHED_KEYS, RAW_KEYS
+from admitlake.schemas import APPLICANTS, CLEAN_COLUMNS, ENRICHED_KEYS, RAW_KEYS
 from admitlake.session import fresh_dir, table_path
 from admitlake.sources import json_records as JR
 from admitlake.sources.tables import TableRef, materialize, scan_table
@@ -92,19 +94,22 @@ def merge_increment(spark: SparkSession, tables_dir: str, target: str | None = N
     return merged
 
 
-def refresh_batch(spark: SparkSession, entries: DataFrame, vocab: DataFrame, table: TableRef) -> DataFrame:
+def refresh_batch(spark: SparkSession, entries: DataFrame, vocab: DataFrame, table: TableRef,
+                  base: TableRef | None = None, locked: bool = False) -> DataFrame:
     """Clean, standardize and type raw entries (page_id, entry_no, raw keys),
-    drop those already stored, number the rest in page order and append them."""
+    drop those already stored (in ``base``, by default the whole table),
+    number the rest in page order after the table's maximum and append them."""
     keep = ["page_id", "entry_no"]
     cleaned = C.clean_entries(entries.select(*keep, *RAW_KEYS), keep=keep)
     enriched = N.enrich_entries(cleaned, vocab)
     typed = C.type_applicants(enriched, keep=keep)
 
     def build(stored_rows: DataFrame) -> DataFrame:
-        new = L.not_stored(typed, stored_rows)
+        known = stored_rows if base is None else base.scan(spark)
+        new = L.not_stored(typed, known)
         return L.assign_ids(new, stored_rows, keep)
 
-    return L.load_batch(spark, table, build, "refresh")
+    return L.load_batch(spark, table, build, "refresh", locked)
 
 
 def refresh_applicants(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
@@ -114,4 +119,33 @@ def refresh_applicants(spark: SparkSession, tables_dir: str, target: str | None
     return refresh_batch(spark, entries, standardize.vocab(spark, tables_dir), table)
 
 
-__all__ = ["APPLICANT_COLUMNS"]
+def stream_outcome_counts(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+    """Running decision-category counts over the applicants table read as a stream."""
+    work = work or fresh_dir(spark, "streams/outcome-counts")
+    return SJ.stream_outcome_counts(spark, table_path(tables_dir, "applicants"), f"{work}/out",
+                                    f"{work}/checkpoint", APPLICANTS)
+
+
+def resume_enrichment(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+    """Payload records enriched micro-batch by micro-batch, resumable."""
+    work = work or fresh_dir(spark, "streams/enrichment")
+    schema = spark.read.parquet(table_path(tables_dir, "entry_payloads")).schema
+    return SJ.resume_enrichment(spark, table_path(tables_dir, "entry_payloads"),
+                                standardize.vocab(spark, tables_dir), f"{work}/out",
+                                f"{work}/checkpoint", schema)
+
+
+def stream_refresh_applicants(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+    """The applicants table refreshed from listing pages read as a stream."""
+    work = work or fresh_dir(spark, "streams/refresh")
+    table = applicants_table(spark, tables_dir, f"{work}/table")
+    rules = extract.crawl_rules(spark, tables_dir)
+    vocab = standardize.vocab(spark, tables_dir)
+    schema = spark.read.parquet(table_path(tables_dir, "listing_pages")).schema
+
+    def refresh(pages: DataFrame, base: TableRef, tbl: TableRef, locked: bool) -> DataFrame:
+        entries = X.scrape(pages, rules, budget=None)
+        return refresh_batch(spark, entries, vocab, tbl, base, locked)
+
+    return SJ.stream_refresh(spark, table_path(tables_dir, "listing_pages"), schema, table,
+                             refresh, f"{work}/checkpoint")
