@@ -9,7 +9,7 @@ from admitlake.functions.text import strip_ws
 from admitlake.operators import names as N
 from admitlake.plans.jobs import payload_records, raw_entries, read
 from admitlake.schemas import CLEAN_COLUMNS, ENRICHED_KEYS
-from admitlake.session import fresh_dir
+from admitlake.session import fresh_dir, shared_dir
 from admitlake.sources import json_records as JR
 from admitlake.sources.tables import materialize
 
@@ -78,3 +78,17 @@ def enrich_entries(spark: SparkSession, tables_dir: str, target: str | None = No
     JR.write_json_array(enriched, f"{target}/array", ENRICHED_KEYS)
     return enriched.select("payload_id", "position", *CLEAN_COLUMNS,
                            "llm_generated_program", "llm_generated_university")
+
+
+def unmatched_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Standardized names of raw entries that reach no vocabulary entry."""
+    shared_dir(spark)
+    return N.unmatched_names(raw_entries(spark, tables_dir), vocab(spark, tables_dir))
+
+
+def university_alias_clusters(spark: SparkSession, tables_dir: str,
+                              cutoff: float = N.UNIVERSITY_CUTOFF) -> DataFrame:
+    """Clusters of similar unmatched university spellings."""
+    shared_dir(spark)
+    return N.university_alias_clusters(raw_entries(spark, tables_dir), vocab(spark, tables_dir),
+                                       cutoff)
