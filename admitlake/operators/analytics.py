@@ -283,26 +283,47 @@ def gre_by_status(applicants: DataFrame, year: int = 2025) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.avg("gre").alias("avg_gre"))
 
 
+def four_digit_years(c: Column) -> Column:
+    """Four-digit numbers (whole digit runs) starting 19 or 20, as text."""
+    runs = F.regexp_extract_all(c, F.lit(r"([0-9]+)"), 1)
+    return F.filter(runs, lambda d: (F.length(d) == 4) & (d.startswith("19") | d.startswith("20")))
+
+
+def contained_years(c: Column) -> Column:
+    """Every 19xx or 20xx the text contains, overlapping matches included."""
+    return F.array_distinct(F.regexp_extract_all(c, F.lit(r"(?=((?:19|20)[0-9]{2}))"), 1))
+
+
 def acceptance_rate_by_term(applicants: DataFrame) -> DataFrame:
     """Applications and acceptances for every (season, year) named in terms.
 
-    Each row is expanded to the distinct years its term mentions and the
-    seasons it contains, so a row counts once per pair it matches; the pairs
-    are then aggregated with a partial aggregation before the shuffle.
+    The years are the four-digit 19xx/20xx numbers found in any term; a row
+    counts for every such year its term contains and every season it names.
+    One scan and one shuffle: each row is expanded to the years it contains
+    (flagged when the year stands as a whole number in it) crossed with its
+    seasons plus an empty marker season, so rows naming no season still
+    report their years.  After the partial and final aggregation - at most
+    5 x 200 groups, since years are 1900-2099 - a window over the aggregated
+    rows keeps the years some term names as a whole number.
     """
-    years = F.array_distinct(F.regexp_extract_all(
-        F.col("term"), F.lit(r"((?:19|20)[0-9]{2})"), 1))
-    seasons = F.filter(F.array(*[F.lit(s) for s in SEASONS]),
-                       lambda s: F.lower(F.col("term")).contains(F.lower(s)))
-    pairs = (applicants.filter(F.col("term").isNotNull())
-             .select(F.explode(years).alias("year"), seasons.alias("seasons"),
-                     is_accepted().alias("acc"))
-             .select(F.col("year").cast("int").alias("year"),
+    term = F.col("term")
+    seasons = F.concat(F.array(F.lit("")),
+                       F.filter(F.array(*[F.lit(s) for s in SEASONS]),
+                                lambda s: F.lower(term).contains(F.lower(s))))
+    whole = four_digit_years(term)
+    pairs = (applicants.filter(term.isNotNull())
+             .select(F.explode(contained_years(term)).alias("year"), whole.alias("whole"),
+                     seasons.alias("seasons"), is_accepted().alias("acc"))
+             .select("year", F.array_contains("whole", F.col("year")).alias("named"),
                      F.explode("seasons").alias("season"), "acc"))
     grouped = pairs.groupBy("season", "year").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if("acc").alias("accepted"))
-    return grouped.select("season", "year", F.col("n").cast("long"),
-                          F.col("accepted").cast("long"), pct("accepted", "n").alias("pct"))
+        F.count(F.lit(1)).alias("n"), F.count_if("acc").alias("accepted"),
+        F.max("named").alias("named"))
+    named = F.max("named").over(Window.partitionBy("year"))
+    kept = grouped.withColumn("year_named", named).filter(
+        (F.col("season") != "") & F.col("year_named"))
+    return kept.select("season", F.col("year").cast("int").alias("year"), F.col("n").cast("long"),
+                       F.col("accepted").cast("long"), pct("accepted", "n").alias("pct"))
 
 
 def acceptance_rate_by_university(applicants: DataFrame, season: str = "fall",

@@ -1 +1,16 @@
 """Whole jobs and the admissions report, composed from the operators."""
+
+from pathlib import Path
+
+SQL_DIR = Path(__file__).with_name("sql")
+
+
+def reference_sql(name: str) -> str:
+    """DuckDB SQL stating what the query ``name`` returns, over views named
+    after the stored tables; used to test the Spark plans."""
+    return (SQL_DIR / f"{name}.sql").read_text(encoding="utf-8")
+
+
+def reference_sql_names() -> list[str]:
+    """Names of the queries that have reference SQL."""
+    return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
