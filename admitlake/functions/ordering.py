@@ -1,11 +1,14 @@
 """Running sums and row numbers in a global order, without a single-task window.
 
-A window with no ``partitionBy`` moves every row into one task.  Here rows
-are cut into ranges of the leading order column (a whole number): each range
-is numbered by its own window, and range offsets come from a prefix sum over
-the per-range totals, a table with one row per range, so both the windows
-and the broadcast side have a proven size bound.  The leading column's range
-is read with one two-value aggregation.
+A window with no ``partitionBy`` moves every row into one task, and ranges
+of a leading column are no better when one value of it holds a large share
+of the rows.  Here the rows are sorted by the full (unique) order, so Spark's
+range partitioning splits even a hot leading value across tasks; the sorted
+partitions are checkpointed to the shared folder so their membership and
+order stay fixed, and ``monotonically_increasing_id`` then carries each
+row's partition and position.  Partition offsets come from per-partition
+totals - one row per partition, a proven bound for the broadcast - and
+running sums inside a partition from a window over that partition alone.
 """
 
 from __future__ import annotations
@@ -13,39 +16,46 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_RANGES = 4096
+_POS_BITS = 33
 
 
-def _bucket(df: DataFrame, lead: str, n_ranges: int) -> tuple[DataFrame, Column]:
-    lo, hi = df.agg(F.min(lead), F.max(lead)).first()
-    if lo is None:
-        return df.withColumn("__range", F.lit(0).cast("long")), F.col("__range")
-    width = max(1, -(-(int(hi) - int(lo) + 1) // n_ranges))
-    b = F.floor((F.col(lead) - F.lit(int(lo))) / F.lit(width)).cast("long")
-    return df.withColumn("__range", b), F.col("__range")
+def _sorted_positions(df: DataFrame, order: list[str]) -> DataFrame:
+    """Rows sorted by ``order`` with ``__part`` (sorted partition) and
+    ``__pos`` (position inside it), lineage cut by a reliable checkpoint."""
+    from admitlake.session import shared_dir
 
+    shared_dir(df.sparkSession)
+    ranked = df.orderBy(*order).withColumn("__mid", F.monotonically_increasing_id()).checkpoint()
+    return (ranked.withColumn("__part", F.shiftright("__mid", _POS_BITS))
+            .withColumn("__pos", F.col("__mid").bitwiseAND(F.lit((1 << _POS_BITS) - 1)))
+            .drop("__mid"))
 
-def prefix_sum(df: DataFrame, order: list[str], value: Column, out: str,
-               n_ranges: int = DEFAULT_RANGES) -> DataFrame:
+
+def _offsets(staged: DataFrame, value: str) -> DataFrame:
+    """Per sorted partition, the total of ``value`` over all earlier partitions."""
+    totals = staged.groupBy("__part").agg(F.sum(value).alias("__t"))
+    # One row per partition: the unpartitioned window is bounded by the
+    # partition count.
+    earlier = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    return F.broadcast(totals.select("__part", F.coalesce(F.sum("__t").over(earlier), F.lit(0))
+                                     .alias("__off")))
+
+
+def prefix_sum(df: DataFrame, order: list[str], value: Column, out: str) -> DataFrame:
     """Add ``out``: the sum of ``value`` over all rows strictly before each
-    row in ``order`` (ties in ``order`` must not occur)."""
-    staged, _ = _bucket(df.withColumn("__v", value), order[0], n_ranges)
-    totals = staged.groupBy("__range").agg(F.sum("__v").alias("__t"))
-    # One row per range: the unpartitioned window is bounded by n_ranges.
-    offsets = totals.select(
-        "__range",
-        F.coalesce(F.sum("__t").over(
-            Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0)).alias("__off"))
-    within = Window.partitionBy("__range").orderBy(*order).rowsBetween(
+    row in ``order`` (the order must be unique)."""
+    staged = _sorted_positions(df.withColumn("__v", value), order)
+    within = Window.partitionBy("__part").orderBy("__pos").rowsBetween(
         Window.unboundedPreceding, -1)
-    joined = staged.join(F.broadcast(offsets), "__range")
+    joined = staged.join(_offsets(staged, "__v"), "__part")
     return joined.withColumn(
         out, (F.col("__off") + F.coalesce(F.sum("__v").over(within), F.lit(0))).cast("long")
-    ).drop("__range", "__v", "__off")
+    ).drop("__part", "__pos", "__v", "__off")
 
 
-def row_index(df: DataFrame, order: list[str], out: str, n_ranges: int = DEFAULT_RANGES) -> DataFrame:
+def row_index(df: DataFrame, order: list[str], out: str) -> DataFrame:
     """Add ``out``: the 1-based position of each row in ``order``."""
-    ranked = prefix_sum(df, order, F.lit(1), "__before", n_ranges)
-    return ranked.withColumn(out, F.col("__before") + 1).drop("__before")
+    staged = _sorted_positions(df, order).withColumn("__v", F.lit(1).cast("long"))
+    joined = staged.join(_offsets(staged, "__v"), "__part")
+    return joined.withColumn(out, (F.col("__off") + F.col("__pos") + 1).cast("long")).drop(
+        "__part", "__pos", "__v", "__off")
