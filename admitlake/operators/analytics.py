@@ -116,21 +116,42 @@ def _rank_top(grouped: DataFrame, key: str, k: int, count: str = "n") -> DataFra
 # Latest term
 # --------------------------------------------------------------------------
 
-def latest_term_value(applicants: DataFrame) -> Term:
-    """The latest term as a :class:`Term` (runs two small aggregations)."""
-    years = F.regexp_extract_all(F.col("term"), F.lit(r"(?<![0-9])((?:19|20)[0-9]{2})(?![0-9])"), 1)
+def latest_year(applicants: DataFrame) -> int | None:
+    """Calendar year of the greatest ``date_added``; with no dates, the
+    greatest four-digit 19xx/20xx number in any term; else None (one
+    one-row aggregation)."""
+    years = F.transform(four_digit_years(F.col("term")), lambda y: y.cast("int"))
     row = applicants.agg(
         F.year(F.max("date_added")).alias("date_year"),
-        F.max(F.array_max(F.transform(years, lambda y: y.cast("int")))).alias("term_year"),
+        F.max(F.array_max(years)).alias("term_year"),
     ).first()
     year = row["date_year"] if row["date_year"] is not None else row["term_year"]
+    return None if year is None else int(year)
+
+
+def season_counts(year: int | None) -> list[Column]:
+    """Aggregate columns ``season_<Season>``: rows whose term names the season
+    and the year (zero when the year is unknown)."""
+    return [(F.count_if(in_term(s, year)) if year is not None else F.lit(0)).alias(f"season_{s}")
+            for s in SEASONS]
+
+
+def term_from_counts(year: int | None, counts: dict[str, int]) -> Term:
+    """The busiest season of the year (ties alphabetically); no season when
+    every count is zero."""
     if year is None:
         return Term(None, None)
-    counts = applicants.agg(*[
-        F.count_if(in_term(s, year)).alias(s) for s in SEASONS
-    ]).first()
     best = max(SEASONS, key=lambda s: (counts[s], -SEASONS.index(s)))
-    return Term(best if counts[best] > 0 else None, int(year))
+    return Term(best if counts[best] > 0 else None, year)
+
+
+def latest_term_value(applicants: DataFrame) -> Term:
+    """The latest term as a :class:`Term` (two one-row aggregations)."""
+    year = latest_year(applicants)
+    if year is None:
+        return Term(None, None)
+    row = applicants.agg(*season_counts(year)).first()
+    return term_from_counts(year, {s: row[f"season_{s}"] for s in SEASONS})
 
 
 def latest_term_report(applicants: DataFrame) -> DataFrame:
@@ -268,6 +289,43 @@ def _mix(rows: DataFrame, group: Column, name: str, with_total: bool = False) ->
                              F.col("n").cast("long"), pct("n", "total").alias("pct"), *extra)
 
 
+def term_groups(applicants: DataFrame, term: Term) -> DataFrame:
+    """University keys, decision categories and degree groups of a term's
+    rows, counted in one scan and one shuffle.
+
+    Each in-term row is expanded to its three keys (kind ``university``,
+    ``category``, ``degree``) before the partial aggregation, so the map side
+    emits one row per distinct key per task.  Returns kind, key, n, n_gpa and
+    mean (the exact GPA mean, for the university kind).
+    """
+    keys = F.array(
+        F.struct(F.lit("university").alias("kind"), university_key().alias("key")),
+        F.struct(F.lit("category").alias("kind"),
+                 F.when(F.col("status").isNotNull(), status_category()).alias("key")),
+        F.struct(F.lit("degree").alias("kind"), degree_group().alias("key")))
+    rows = applicants.filter(term_filter(term)).select(F.inline(keys), "gpa")
+    return rows.filter(F.col("key").isNotNull()).groupBy("kind", "key").agg(
+        F.count(F.lit(1)).alias("n"), F.count("gpa").alias("n_gpa"),
+        exact_mean(F.col("gpa")).alias("mean"))
+
+
+def ranked_groups(groups: DataFrame, kind: str, name: str, k: int | None = None,
+                  with_total: bool = False) -> DataFrame:
+    """One kind of :func:`term_groups` ranked by n descending then key:
+    the first k with GPA figures (``k`` given), or every group with its
+    percent of the kind's total."""
+    g = groups.filter(F.col("kind") == kind).select(F.col("key").alias(name), "n", "n_gpa", "mean")
+    if k is not None:
+        return _rank_top(g, name, k).select(
+            "rank", name, F.col("n").cast("long"), F.col("n_gpa").cast("long"),
+            round2(F.col("mean")).alias("avg_gpa"))
+    totals = g.withColumn("total", F.sum("n").over(Window.partitionBy()))
+    w = Window.orderBy(F.col("n").desc(), F.col(name).asc())
+    extra = [F.col("total").cast("long")] if with_total else []
+    return totals.select(F.row_number().over(w).cast("int").alias("rank"), name,
+                         F.col("n").cast("long"), pct("n", "total").alias("pct"), *extra)
+
+
 def outcome_mix(applicants: DataFrame, term: Term, with_total: bool = False) -> DataFrame:
     rows = applicants.filter(term_filter(term) & F.col("status").isNotNull())
     return _mix(rows, status_category(), "category", with_total)

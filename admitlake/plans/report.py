@@ -1,11 +1,9 @@
 """The twelve-answer admissions report.
 
-Questions 1-8 are answered by one conditional aggregation over a single scan
-of the table.  Questions 9-12 use the latest term (two one-row aggregations
-on the driver side of the plan) and share one grouped top-k: the ranking and
-the GPA answers read the same ``DataFrame``, so Spark reuses its exchange.
-Each list answer folds at most a handful of already-aggregated rows into one
-string.
+Questions 1-8 are answered by one conditional aggregation, which also counts
+the seasons of the latest year.  Questions 9-12 share one grouped aggregation
+of the latest term's rows by university, decision and degree.  Each list
+answer folds already-aggregated rows into one string.
 """
 
 from __future__ import annotations
@@ -14,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from admitlake.operators import analytics as A
+from admitlake.session import shared_dir
 
 # Question wording, in report order.
 QUESTIONS = [
@@ -56,11 +55,18 @@ def analysis_report(spark: SparkSession, applicants: DataFrame,
                     uni7: str = "hopkins", prog7: str = "computer science",
                     uni8: str = "georgetown", prog8: str = "computer science",
                     year8: int = 2024, k: int = 5) -> DataFrame:
-    """Twelve rows (position, question, answer), also on an empty table."""
+    """Twelve rows (position, question, answer), also on an empty table.
+
+    Three passes over the table: the latest year (one-row aggregation);
+    questions 1-8 together with the latest year's season counts (one-row
+    aggregation); and the term's university, decision and degree groups
+    (one grouped aggregation, checkpointed, which questions 9-12 share).
+    """
     in_t = A.in_term(season, year)
     acc = A.is_accepted()
     origin = F.lower(F.col("us_or_international"))
-    stats = applicants.agg(
+    latest = A.latest_year(applicants)
+    stats_df = applicants.agg(
         F.count_if(in_t).alias("q1"),
         F.count_if(origin == "international").alias("intl"),
         F.count(F.lit(1)).alias("total"),
@@ -70,7 +76,11 @@ def analysis_report(spark: SparkSession, applicants: DataFrame,
         F.avg(F.when(in_t & acc, F.col("gpa"))).alias("q6"),
         F.count_if(A.name_match(uni7, prog7, "master")).alias("q7"),
         F.count_if(A.name_match(uni8, prog8, "phd") & acc & A.in_term(None, year8)).alias("q8"),
+        *A.season_counts(latest),
     )
+    row = stats_df.first()
+    term = A.term_from_counts(latest, {s: row[f"season_{s}"] for s in A.SEASONS})
+    stats = spark.createDataFrame([row], stats_df.schema)
     single = stats.select(
         F.array(
             _answer(F.col("q1").cast("string")),
@@ -88,8 +98,9 @@ def analysis_report(spark: SparkSession, applicants: DataFrame,
     first8 = single.select(F.posexplode("answers").alias("p", "answer")).select(
         (F.col("p") + 1).cast("int").alias("position"), "answer")
 
-    term = A.latest_term_value(applicants)
-    top = A.top_university_gpa_with_counts(applicants, term, k)
+    shared_dir(spark)
+    groups = A.term_groups(applicants, term).checkpoint()
+    top = A.ranked_groups(groups, "university", "university", k=k)
     q9 = _join_list(top, "rank", F.format_string("%d) %s — %d", "rank", "university", "n"),
                     f"No universities found for {term.label}.")
     q12 = _join_list(top, "rank", F.concat(
@@ -102,8 +113,8 @@ def analysis_report(spark: SparkSession, applicants: DataFrame,
                         F.col("n").cast("string"), F.lit("/"), F.col("total").cast("string"),
                         F.lit(")"))
 
-    outcomes = A.outcome_mix(applicants, term, with_total=True)
-    degrees = A.degree_mix(applicants, term, with_total=True)
+    outcomes = A.ranked_groups(groups, "category", "category", with_total=True)
+    degrees = A.ranked_groups(groups, "degree", "degree", with_total=True)
     q10 = _join_list(outcomes, "rank", mix_item("category"), f"No decisions found for {term.label}.")
     q11 = _join_list(degrees, "rank", mix_item("degree"), f"No degrees found for {term.label}.")
 

@@ -56,7 +56,6 @@ def shared_dir(spark: SparkSession) -> str:
             f"set {CHECKPOINT_KEY} to a folder shared by all executors")
     path = tempfile.mkdtemp(prefix="admitlake-")
     sc.setCheckpointDir(path)
-    spark.conf.set(CHECKPOINT_KEY, path)
     return path
 
 
