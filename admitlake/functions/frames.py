@@ -20,3 +20,18 @@ def keep_where(df: DataFrame, cond: Column) -> DataFrame:
     flagged = df.withColumn(keep, F.coalesce(cond, F.lit(False)))
     row = F.array(F.struct(*[F.col(f"`{c}`") for c in cols]))
     return flagged.select(F.inline(F.when(F.col(keep), row)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a small input over every core before CPU-heavy per-row work.
+
+    A stored table smaller than one file split is read by a single task, so
+    parsing it would use one core however large the cluster.  When the input
+    has fewer partitions than the cluster has cores, rows are spread
+    round-robin (a deterministic shuffle, safe to retry); inputs that already
+    span enough splits - any table at scale - are returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

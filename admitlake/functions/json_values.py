@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -31,9 +31,12 @@ def field_text(v: Column, key: str) -> Column:
     """Value of ``key`` as text: strings exactly, other values as JSON text,
     JSON null or an absent key as null."""
     field = F.try_variant_get(v, f"$['{key}']", "variant")
+    js = F.to_json(field)
+    # A value's JSON text starts with a quote exactly when it is a string;
+    # testing that is far cheaper than describing the value's schema.
     return (F.when(field.isNull() | F.is_variant_null(field), F.lit(None).cast("string"))
-            .when(kind(field) == "STRING", F.try_variant_get(field, "$", "string"))
-            .otherwise(F.to_json(field)))
+            .when(js.startswith('"'), F.try_variant_get(field, "$", "string"))
+            .otherwise(js))
 
 
 def object_columns(v: Column, keys: list[tuple[str, str]]) -> list[Column]:
@@ -45,3 +48,29 @@ def to_json_object(keys: list[tuple[str, str]]) -> Column:
     """JSON object text of the columns, under their JSON keys, nulls written."""
     st = F.struct(*[F.col(col).alias(key) for col, key in keys])
     return F.to_json(st, {"ignoreNullFields": "false"})
+
+
+def select_object_fields(df: DataFrame, v_col: str, keys: list[tuple[str, str]],
+                         keep: list) -> DataFrame:
+    """``keep`` columns plus one text column per (column name, JSON key) of
+    the object in ``v_col``, computed in staged projections.
+
+    Each field is looked up once into its own column, its JSON text computed
+    once, and only then turned into text; a single projection holding every
+    step for every key would repeat the look-ups and grow past the size that
+    code generation compiles.
+    """
+    names = [c if isinstance(c, str) else None for c in keep]
+    kept = [F.col(n) if n else c for n, c in zip(names, keep)]
+    out_names = [n for n in names if n] + [c for c, _ in keys]
+    fields = df.select(*kept, *[F.try_variant_get(F.col(v_col), f"$['{key}']", "variant")
+                                .alias(f"__f_{col}") for col, key in keys])
+    fields = fields.select("*", *[F.to_json(F.col(f"__f_{col}")).alias(f"__j_{col}")
+                                  for col, _ in keys])
+    texts = []
+    for col, _ in keys:
+        f, j = F.col(f"__f_{col}"), F.col(f"__j_{col}")
+        texts.append(F.when(f.isNull() | F.is_variant_null(f), F.lit(None).cast("string"))
+                     .when(j.startswith('"'), F.try_variant_get(f, "$", "string"))
+                     .otherwise(j).alias(col))
+    return fields.select(*[F.col(n) for n in out_names[:len(out_names) - len(keys)]], *texts)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from admitlake.functions.frames import spread
 from admitlake.operators import cleaning as C
 from admitlake.schemas import CLEAN_KEYS, ENRICHED_KEYS, RAW_KEYS
 from admitlake.session import fresh_dir, table_path
@@ -21,7 +22,9 @@ from admitlake.sources.tables import scan_table as _scan
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(tables_dir, name))
+    """A stored input table, spread over the cores when it is small (the
+    jobs reading it parse HTML, JSON and free text row by row)."""
+    return spread(spark.read.parquet(table_path(tables_dir, name)))
 
 
 def raw_entries(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from admitlake.functions import json_values as J
+from admitlake.functions.frames import keep_where
 from admitlake.schemas import CLEAN_KEYS, ENRICHED_KEYS
 from admitlake.sources.tables import _fs_path
 
@@ -45,11 +46,11 @@ def read_json_records(payloads: DataFrame, id_col: str = "payload_id",
     shaped = parsed.select("payload_id", top.alias("top"), arr.alias("arr"))
     shaped = shaped.withColumn("n_obj", F.size(F.filter("arr", lambda e: J.is_object(e))))
 
-    records = (shaped.filter(F.col("n_obj") > 0)
-               .select("payload_id", F.posexplode("arr").alias("position", "e"))
-               .filter(J.is_object(F.col("e")))
-               .select("payload_id", F.col("position").cast("int"),
-                       *J.object_columns(F.col("e"), keys)))
+    elements = (keep_where(shaped, F.col("n_obj") > 0)
+                .select("payload_id", F.posexplode("arr").alias("position", "e"))
+                .filter(J.is_object(F.col("e")))
+                .select("payload_id", F.col("position").cast("int"), "e"))
+    records = J.select_object_fields(elements, "e", keys, ["payload_id", "position"])
     reason = (F.when(F.col("top").isNull() | (F.col("top") == ""), "not one JSON value")
               .when(F.col("arr").isNull(), "not an array or rows envelope")
               .when(F.size("arr") == 0, "empty array")
@@ -70,12 +71,16 @@ def read_jsonl_records(lines: DataFrame,
     from admitlake.functions.text import strip_ws
 
     stripped = strip_ws(F.col("line"))
-    nonblank = lines.filter(stripped != "").select(
-        "line_id", "run_id", "line_no", "line", J.parse_one_value(stripped).alias("v"))
-    good = J.is_object(F.col("v"))
-    records = nonblank.filter(good).select(
-        "line_id", "run_id", F.col("line_no").cast("int"), *J.object_columns(F.col("v"), keys))
-    bad = nonblank.filter(~good).select("line_id", "line")
+    parsed = lines.select("line_id", "run_id", F.col("line_no").cast("int").alias("line_no"),
+                          "line", (stripped != "").alias("nonblank"),
+                          J.parse_one_value(stripped).alias("v"))
+    # Generator-based filters keep each line parsed once (a plain filter
+    # would be pushed below the parse and repeat it).
+    parsed = parsed.withColumn("good", J.is_object(F.col("v")))
+    nonblank = keep_where(parsed, F.col("nonblank"))
+    objects = keep_where(nonblank, F.col("good")).select("line_id", "run_id", "line_no", "v")
+    records = J.select_object_fields(objects, "v", keys, ["line_id", "run_id", "line_no"])
+    bad = keep_where(nonblank, ~F.col("good")).select("line_id", "line")
     return records, bad
 
 
