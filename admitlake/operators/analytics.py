@@ -430,6 +430,30 @@ def program_popularity(applicants: DataFrame, k: int = 10) -> DataFrame:
         F.col("year").cast("int"), "rank", "program", F.col("n").cast("long"))
 
 
+DECISIONS = ["Accepted", "Rejected", "Wait", "Interview"]
+
+
+def decision_funnel(applicants: DataFrame) -> DataFrame:
+    """Per standardized program and admission year: rows, and how many were
+    accepted, rejected, wait-listed or interviewed.
+
+    The decision is the first word of the trimmed status, compared ignoring
+    case (``Wait listed`` counts as wait-listed); other or missing statuses
+    count only in ``n``.  Program and year as in :func:`program_popularity`.
+    One grouped aggregation with a partial (map-side) step.
+    """
+    prog = F.trim(F.col("llm_generated_program"))
+    word = F.lower(status_category())
+    rows = (applicants.filter(F.col("date_added").isNotNull())
+            .select(F.year("date_added").alias("year"), prog.alias("program"), word.alias("w"))
+            .filter(F.col("program").isNotNull() & (F.col("program") != "")))
+    counts = [F.count_if(F.col("w") == d.lower()).cast("long").alias(d.lower()) for d in DECISIONS]
+    grouped = rows.groupBy("program", "year").agg(F.count(F.lit(1)).cast("long").alias("n"), *counts)
+    return grouped.select("program", F.col("year").cast("int"), "n",
+                          *[d.lower() for d in DECISIONS],
+                          pct("accepted", "n").alias("pct_accepted"))
+
+
 def weekly_submissions(applicants: DataFrame) -> DataFrame:
     """Rows and acceptances per week (Monday start) with a running total."""
     rows = applicants.filter(F.col("date_added").isNotNull()).select(

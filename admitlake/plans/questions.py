@@ -122,6 +122,11 @@ def program_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.program_popularity(applicants(spark, tables_dir))
 
 
+def decision_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decisions per standardized program and admission year."""
+    return A.decision_funnel(applicants(spark, tables_dir))
+
+
 def weekly_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly rows, acceptances and running total."""
     return A.weekly_submissions(applicants(spark, tables_dir))
