@@ -484,6 +484,28 @@ def approx_gpa_quantiles(applicants: DataFrame, accuracy: int = 10000) -> DataFr
                           F.col("q")[2].alias("q75"))
 
 
+def score_quartiles_by_outcome(applicants: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Approximate GPA and GRE quartiles per decision category and degree group.
+
+    Category as in :func:`outcome_mix` (rows with null status are left out),
+    degree group as in :func:`degree_mix`.  Each score's quartiles are taken
+    over that score's non-null values with ``percentile_approx``, whose
+    sketches merge after a partial aggregation, so a large group is never
+    gathered in one place; rank error is at most n / ``accuracy``.
+    """
+    rows = applicants.filter(F.col("status").isNotNull()).select(
+        status_category().alias("category"), degree_group().alias("degree"), "gpa", "gre")
+    qs = [0.25, 0.5, 0.75]
+    grouped = rows.groupBy("category", "degree").agg(
+        F.count(F.lit(1)).alias("n"), F.count("gpa").alias("n_gpa"), F.count("gre").alias("n_gre"),
+        F.percentile_approx("gpa", qs, accuracy).alias("g"),
+        F.percentile_approx("gre", qs, accuracy).alias("r"))
+    return grouped.select(
+        "category", "degree", F.col("n").cast("long"),
+        F.col("n_gpa").cast("long"), *[F.col("g")[i].alias(f"gpa_q{int(q * 100)}") for i, q in enumerate(qs)],
+        F.col("n_gre").cast("long"), *[F.col("r")[i].alias(f"gre_q{int(q * 100)}") for i, q in enumerate(qs)])
+
+
 def approx_distinct_programs(applicants: DataFrame) -> DataFrame:
     """Row count and number of distinct programs per university key.
 

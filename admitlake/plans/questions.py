@@ -137,6 +137,11 @@ def approx_gpa_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.approx_gpa_quantiles(applicants(spark, tables_dir))
 
 
+def score_quartiles_by_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """GPA and GRE quartiles per decision category and degree group."""
+    return A.score_quartiles_by_outcome(applicants(spark, tables_dir))
+
+
 def approx_distinct_programs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct standardized programs per university."""
     return A.approx_distinct_programs(applicants(spark, tables_dir))

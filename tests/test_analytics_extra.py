@@ -93,3 +93,40 @@ def test_unmatched_names_by_brute_force(spark, root):
                 distinct[value].add(r[col])
         want = {(kind, v): (entries[v], len(distinct[v])) for v in entries}
         assert {k: v for k, v in got.items() if k[0] == kind} == want
+
+
+def _within(vals, got, q):
+    n = len(vals)
+    exact = max(1, math.ceil(q * n))
+    slack = max(1, math.ceil(0.01 * n))
+    return vals[max(0, exact - 1 - slack)] <= got <= vals[min(n - 1, exact - 1 + slack)]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_score_quartiles_by_outcome(spark, root, folder):
+    d = str(root / folder)
+    rows = spark.read.parquet(f"{d}/applicants.parquet").collect()
+    groups = collections.defaultdict(lambda: {"n": 0, "gpa": [], "gre": []})
+    for r in rows:
+        if r["status"] is None:
+            continue
+        cat = r["status"].strip(" ").split(" ")[0]
+        deg = r["degree"] or ""
+        low = deg.lower()
+        grp = ("PhD" if "phd" in low else "Masters" if "master" in low
+               else deg.strip(" ") if deg.strip(" ") else "Other")
+        g = groups[(cat, grp)]
+        g["n"] += 1
+        for s in ("gpa", "gre"):
+            if r[s] is not None:
+                g[s].append(r[s])
+    got = {(r["category"], r["degree"]): r for r in Q.score_quartiles_by_outcome(spark, d).collect()}
+    assert set(got) == set(groups)
+    for k, g in groups.items():
+        assert got[k]["n"] == g["n"]
+        for s in ("gpa", "gre"):
+            vals = sorted(g[s])
+            assert got[k][f"n_{s}"] == len(vals)
+            for q in (0.25, 0.5, 0.75):
+                value = got[k][f"{s}_q{int(q * 100)}"]
+                assert (value is None) if not vals else _within(vals, value, q), (k, s, q)
