@@ -35,9 +35,11 @@ def unescape_html(c: Column) -> Column:
     """Decode named, decimal and hex character references by HTML5 rules.
 
     HTML5 defines over two thousand named references, so decoding runs as an
-    Arrow-batched pandas UDF; rows without an ``&`` skip it.
+    Arrow-batched pandas UDF.  Spark evaluates such a UDF for every row even
+    inside a condition, so only texts containing ``&`` are handed to it; the
+    rest travel as nulls, which cost next to nothing in an Arrow batch.
     """
-    return F.when(c.contains("&"), _unescape_batch(c)).otherwise(c)
+    return F.coalesce(_unescape_batch(F.when(c.contains("&"), c)), c)
 
 
 def normalize_text(c: Column) -> Column:
