@@ -35,3 +35,20 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+# Largest row count a side may have to be broadcast by broadcast_if_small.
+BROADCAST_MAX_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when a count shows at most ``max_rows``
+    rows, else unchanged (the optimizer then shuffles both sides, with
+    adaptive skew handling).
+
+    For lookup sides such as vocabularies and per-host crawl verdicts, which
+    the other side joins on a few hot values (one site, one name length): a
+    broadcast keeps those rows where they are instead of sending all rows
+    with the hot value to one task.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
