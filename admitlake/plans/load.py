@@ -7,6 +7,8 @@ session's shared folder (or to ``target``), which scans of the table include.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -112,10 +114,11 @@ def refresh_batch(spark: SparkSession, entries: DataFrame, vocab: DataFrame, tab
     return L.load_batch(spark, table, build, "refresh", locked)
 
 
-def refresh_applicants(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+def refresh_applicants(spark: SparkSession, tables_dir: str, target: str | None = None,
+                       budget: int = X.DEFAULT_BUDGET) -> DataFrame:
     """Stored pages to new typed applicant rows appended to the table."""
     table = applicants_table(spark, tables_dir, target)
-    entries = extract.scrape_entries(spark, tables_dir)
+    entries = extract.scrape_entries(spark, tables_dir, budget=budget)
     return refresh_batch(spark, entries, standardize.vocab(spark, tables_dir), table)
 
 
@@ -135,17 +138,27 @@ def resume_enrichment(spark: SparkSession, tables_dir: str, work: str | None = N
                                 f"{work}/checkpoint", schema)
 
 
-def stream_refresh_applicants(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
-    """The applicants table refreshed from listing pages read as a stream."""
+def stream_refresh_applicants(spark: SparkSession, tables_dir: str, work: str | None = None,
+                              budget: int = X.DEFAULT_BUDGET, source: str | None = None) -> DataFrame:
+    """The applicants table refreshed from listing pages read as a stream
+    (the stored pages, or the folder ``source`` new page files arrive in);
+    the entry budget of the crawl spans all micro-batches."""
     work = work or fresh_dir(spark, "streams/refresh")
     table = applicants_table(spark, tables_dir, f"{work}/table")
     rules = extract.crawl_rules(spark, tables_dir)
     vocab = standardize.vocab(spark, tables_dir)
     schema = spark.read.parquet(table_path(tables_dir, "listing_pages")).schema
 
-    def refresh(pages: DataFrame, base: TableRef, tbl: TableRef, locked: bool) -> DataFrame:
-        entries = X.scrape(pages, rules, budget=None)
-        return refresh_batch(spark, entries, vocab, tbl, base, locked)
-
-    return SJ.stream_refresh(spark, table_path(tables_dir, "listing_pages"), schema, table,
+    def refresh(pages: DataFrame, base: TableRef, tbl: TableRef, locked: bool,
+                state: str | None) -> str:
+        # The page budget carries over from batch to batch, so pages arriving
+        # in page order are capped as one refresh over all of them would be.
+        start = X.BudgetState(**json.loads(state)) if state else X.BudgetState()
+        entries, after = X.scrape_continued(
+            pages, rules, start, budget=budget,
+            stage=lambda df: materialize(spark, df, "stage/stream-pages"))
+        refresh_batch(spark, entries, vocab, tbl, base, locked)
+        return json.dumps({"entries": after.entries, "stopped": after.stopped})
+
+    return SJ.stream_refresh(spark, source or table_path(tables_dir, "listing_pages"), schema, table,
                              refresh, f"{work}/checkpoint")

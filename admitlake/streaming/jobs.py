@@ -151,19 +151,35 @@ def _logged(spark: SparkSession, log: str, batch_id: int) -> bool:
     return any(_complete(spark, f"{bdir}/{st.getPath().getName()}") for st in f2.listStatus(p2))
 
 
-def _log(spark: SparkSession, log: str, batch_id: int) -> None:
-    write_batch_once(spark, spark.createDataFrame([(batch_id,)], "batch_id long"), log, batch_id)
+_LOG_SCHEMA = "batch_id long, state string"
+
+
+def _log(spark: SparkSession, log: str, batch_id: int, state: str | None = None) -> None:
+    """Record a committed batch and the job state after it."""
+    write_batch_once(spark, spark.createDataFrame([(batch_id, state)], _LOG_SCHEMA), log, batch_id)
+
+
+def _last_state(spark: SparkSession, log: str, batch_id: int) -> str | None:
+    """State recorded by the latest committed batch before ``batch_id``
+    (the log holds one row per batch)."""
+    from pyspark.sql import types as T
+    schema = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("state", T.StringType())])
+    row = (read_batches(spark, log, schema).filter(F.col("batch_id") < batch_id)
+           .orderBy(F.col("batch_id").desc()).limit(1).collect())
+    return row[0]["state"] if row else None
 
 
 def stream_refresh(spark: SparkSession, source: str, page_schema, table: TableRef,
                    refresh, checkpoint: str, max_files: int = 1) -> DataFrame:
     """Refresh ``table`` from listing pages arriving as a stream.
 
-    ``refresh(pages, base, table, locked)`` turns one batch of pages into
-    appended rows.  Entries are compared with the table as it was before the
-    stream began (its read-only part), so the stream appends what one refresh
-    over all pages would, while ids keep growing past everything stored.
-    Returns all rows the stream has appended.
+    ``refresh(pages, base, table, locked, state)`` turns one batch of pages
+    into appended rows and returns the job's state after it (text, for
+    example a crawl budget's progress), which is recorded with the batch and
+    handed to the next one.  Entries are compared with the table as it was
+    before the stream began (its read-only part), so the stream appends what
+    one refresh over all pages would, while ids keep growing past everything
+    stored.  Returns all rows the stream has appended.
     """
     pages = (spark.readStream.schema(page_schema).option("maxFilesPerTrigger", max_files)
              .parquet(stream_path(spark, source)))
@@ -174,8 +190,8 @@ def stream_refresh(spark: SparkSession, source: str, page_schema, table: TableRe
         with writer_lock(spark, table.write_path):
             if _logged(spark, log, batch_id):
                 return
-            refresh(df, base, table, True)
-            _log(spark, log, batch_id)
+            state = refresh(df, base, table, True, _last_state(spark, log, batch_id))
+            _log(spark, log, batch_id, state)
 
     _run(pages, write, checkpoint)
     return table_rows_written(spark, table)

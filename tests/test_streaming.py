@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from admitlake.operators import analytics as A
 from admitlake.operators import names as N
-from admitlake.plans import load, standardize
+from admitlake.plans import extract, load, standardize
 from admitlake.plans.jobs import payload_records
 from admitlake.schemas import APPLICANTS
 from admitlake.streaming import jobs as SJ
@@ -63,3 +63,29 @@ def test_stream_refresh_equals_one_refresh(spark, root):
     assert len(ids) == len(set(ids)) and min(ids) > stored_max
     rerun = load.stream_refresh_applicants(spark, tables, work)
     assert rerun.count() == streamed.count()
+
+
+def test_stream_refresh_keeps_the_budget_across_batches(spark, root):
+    tables = str(root / "sf0.01")
+    pages = spark.read.parquet(f"{tables}/listing_pages.parquet")
+    work = tempfile.mkdtemp(prefix="sbudget-")
+    source = f"{work}/pages"
+    # Pages arrive in page order, in three files.
+    bounds = pages.selectExpr("percentile(page_id, array(0.33, 0.66)) AS p").first()["p"]
+    cuts = [(None, bounds[0]), (bounds[0], bounds[1]), (bounds[1], None)]
+    for lo, hi in cuts:
+        part = pages
+        if lo is not None:
+            part = part.filter(F.col("page_id") > lo)
+        if hi is not None:
+            part = part.filter(F.col("page_id") <= hi)
+        part.coalesce(1).write.mode("append").parquet(source)
+    budget = 600
+    # The budget must bite for the test to mean anything.
+    assert extract.cap_pages(spark, tables, budget).count() < pages.count()
+    streamed = load.stream_refresh_applicants(spark, tables, f"{work}/run", budget=budget, source=source)
+    once = load.refresh_applicants(spark, tables, tempfile.mkdtemp(prefix="refresh-") + "/t",
+                                   budget=budget)
+    cols = [c for c in once.columns if c != "p_id"]
+    assert once.count() > 0
+    assert same(streamed.select(*cols), once.select(*cols))
