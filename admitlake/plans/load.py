@@ -97,10 +97,12 @@ def merge_increment(spark: SparkSession, tables_dir: str, target: str | None = N
 
 
 def refresh_batch(spark: SparkSession, entries: DataFrame, vocab: DataFrame, table: TableRef,
-                  base: TableRef | None = None, locked: bool = False) -> DataFrame:
+                  base: TableRef | None = None, locked: bool = False,
+                  stage_at: str | None = None) -> DataFrame:
     """Clean, standardize and type raw entries (page_id, entry_no, raw keys),
     drop those already stored (in ``base``, by default the whole table),
-    number the rest in page order after the table's maximum and append them."""
+    number the rest in page order after the table's maximum and append them
+    (exactly once per ``stage_at`` folder, see ``loading.load_batch``)."""
     keep = ["page_id", "entry_no"]
     cleaned = C.clean_entries(entries.select(*keep, *RAW_KEYS), keep=keep)
     enriched = N.enrich_entries(cleaned, vocab)
@@ -111,7 +113,7 @@ def refresh_batch(spark: SparkSession, entries: DataFrame, vocab: DataFrame, tab
         new = L.not_stored(typed, known)
         return L.assign_ids(new, stored_rows, keep)
 
-    return L.load_batch(spark, table, build, "refresh", locked)
+    return L.load_batch(spark, table, build, "refresh", locked, stage_at)
 
 
 def refresh_applicants(spark: SparkSession, tables_dir: str, target: str | None = None,
@@ -150,14 +152,14 @@ def stream_refresh_applicants(spark: SparkSession, tables_dir: str, work: str |
     schema = spark.read.parquet(table_path(tables_dir, "listing_pages")).schema
 
     def refresh(pages: DataFrame, base: TableRef, tbl: TableRef, locked: bool,
-                state: str | None) -> str:
+                state: str | None, stage_at: str) -> str:
         # The page budget carries over from batch to batch, so pages arriving
         # in page order are capped as one refresh over all of them would be.
         start = X.BudgetState(**json.loads(state)) if state else X.BudgetState()
         entries, after = X.scrape_continued(
             pages, rules, start, budget=budget,
             stage=lambda df: materialize(spark, df, "stage/stream-pages"))
-        refresh_batch(spark, entries, vocab, tbl, base, locked)
+        refresh_batch(spark, entries, vocab, tbl, base, locked, stage_at)
         return json.dumps({"entries": after.entries, "stopped": after.stopped})
 
     return SJ.stream_refresh(spark, source or table_path(tables_dir, "listing_pages"), schema, table,

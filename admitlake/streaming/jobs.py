@@ -173,8 +173,9 @@ def stream_refresh(spark: SparkSession, source: str, page_schema, table: TableRe
                    refresh, checkpoint: str, max_files: int = 1) -> DataFrame:
     """Refresh ``table`` from listing pages arriving as a stream.
 
-    ``refresh(pages, base, table, locked, state)`` turns one batch of pages
-    into appended rows and returns the job's state after it (text, for
+    ``refresh(pages, base, table, locked, state, stage_at)`` turns one batch
+    of pages into appended rows (staged in ``stage_at``, a folder owned by
+    the batch) and returns the job's state after it (text, for
     example a crawl budget's progress), which is recorded with the batch and
     handed to the next one.  Entries are compared with the table as it was
     before the stream began (its read-only part), so the stream appends what
@@ -190,7 +191,10 @@ def stream_refresh(spark: SparkSession, source: str, page_schema, table: TableRe
         with writer_lock(spark, table.write_path):
             if _logged(spark, log, batch_id):
                 return
-            state = refresh(df, base, table, True, _last_state(spark, log, batch_id))
+            # The batch's rows are staged in a folder of its own, so a replay
+            # after a stop between the append and the log appends nothing twice.
+            stage_at = f"{table.write_path}_staged/batch={batch_id:012d}"
+            state = refresh(df, base, table, True, _last_state(spark, log, batch_id), stage_at)
             _log(spark, log, batch_id, state)
 
     _run(pages, write, checkpoint)

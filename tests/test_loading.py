@@ -94,3 +94,20 @@ def test_refresh_twice_appends_nothing_the_second_time(spark, root):
     first = load.refresh_batch(spark, entries, vocab, table).count()
     second = load.refresh_batch(spark, entries, vocab, table).count()
     assert first > 0 and second == 0
+
+
+def test_replayed_stream_batch_appends_once(spark, root):
+    from admitlake.plans import extract, standardize
+    tables = str(root / "sf0.001")
+    target = fresh("replay-")
+    stored = (f"{tables}/applicants.parquet",)
+    table = TableRef(target, stored)
+    base = TableRef(target + "_none", stored)
+    entries = extract.scrape_entries(spark, tables)
+    vocab = standardize.vocab(spark, tables)
+    stage = tempfile.mkdtemp(prefix="stage-") + "/batch=000000000001"
+    first = load.refresh_batch(spark, entries, vocab, table, base, stage_at=stage).count()
+    # The same batch again, as after a stop before its log was written.
+    again = load.refresh_batch(spark, entries, vocab, table, base, stage_at=stage).count()
+    assert first > 0 and again == first
+    assert TableRef(target).scan(spark).count() == first
