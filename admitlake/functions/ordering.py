@@ -31,31 +31,45 @@ def _sorted_positions(df: DataFrame, order: list[str]) -> DataFrame:
             .drop("__mid"))
 
 
-def _offsets(staged: DataFrame, value: str) -> DataFrame:
-    """Per sorted partition, the total of ``value`` over all earlier partitions."""
-    totals = staged.groupBy("__part").agg(F.sum(value).alias("__t"))
+def _offsets(staged: DataFrame, values: list[str]) -> DataFrame:
+    """Per sorted partition, the totals of ``values`` over all earlier partitions."""
+    totals = staged.groupBy("__part").agg(*[F.sum(v).alias(f"__t{i}") for i, v in enumerate(values)])
     # One row per partition: the unpartitioned window is bounded by the
     # partition count.
     earlier = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
-    return F.broadcast(totals.select("__part", F.coalesce(F.sum("__t").over(earlier), F.lit(0))
-                                     .alias("__off")))
+    return F.broadcast(totals.select(
+        "__part", *[F.coalesce(F.sum(f"__t{i}").over(earlier), F.lit(0)).alias(f"__off{i}")
+                    for i in range(len(values))]))
+
+
+def prefix_sums(df: DataFrame, order: list[str], values: dict[str, Column]) -> DataFrame:
+    """Add one column per ``values`` entry (name -> value): the sum of that
+    value over all rows strictly before each row in ``order`` (the order
+    must be unique).  All sums share one sort."""
+    names = list(values)
+    staged = df
+    for i, name in enumerate(names):
+        staged = staged.withColumn(f"__v{i}", values[name])
+    staged = _sorted_positions(staged, order)
+    vs = [f"__v{i}" for i in range(len(names))]
+    within = Window.partitionBy("__part").orderBy("__pos").rowsBetween(
+        Window.unboundedPreceding, -1)
+    out = staged.join(_offsets(staged, vs), "__part")
+    for i, name in enumerate(names):
+        out = out.withColumn(
+            name, (F.col(f"__off{i}") + F.coalesce(F.sum(f"__v{i}").over(within), F.lit(0))).cast("long"))
+    return out.drop("__part", "__pos", *vs, *[f"__off{i}" for i in range(len(names))])
 
 
 def prefix_sum(df: DataFrame, order: list[str], value: Column, out: str) -> DataFrame:
     """Add ``out``: the sum of ``value`` over all rows strictly before each
     row in ``order`` (the order must be unique)."""
-    staged = _sorted_positions(df.withColumn("__v", value), order)
-    within = Window.partitionBy("__part").orderBy("__pos").rowsBetween(
-        Window.unboundedPreceding, -1)
-    joined = staged.join(_offsets(staged, "__v"), "__part")
-    return joined.withColumn(
-        out, (F.col("__off") + F.coalesce(F.sum("__v").over(within), F.lit(0))).cast("long")
-    ).drop("__part", "__pos", "__v", "__off")
+    return prefix_sums(df, order, {out: value})
 
 
 def row_index(df: DataFrame, order: list[str], out: str) -> DataFrame:
     """Add ``out``: the 1-based position of each row in ``order``."""
     staged = _sorted_positions(df, order).withColumn("__v", F.lit(1).cast("long"))
-    joined = staged.join(_offsets(staged, "__v"), "__part")
-    return joined.withColumn(out, (F.col("__off") + F.col("__pos") + 1).cast("long")).drop(
-        "__part", "__pos", "__v", "__off")
+    joined = staged.join(_offsets(staged, ["__v"]), "__part")
+    return joined.withColumn(out, (F.col("__off0") + F.col("__pos") + 1).cast("long")).drop(
+        "__part", "__pos", "__v", "__off0")
