@@ -118,14 +118,13 @@ def _rank_top(grouped: DataFrame, key: str, k: int, count: str = "n") -> DataFra
 
 def latest_year(applicants: DataFrame) -> int | None:
     """Calendar year of the greatest ``date_added``; with no dates, the
-    greatest four-digit 19xx/20xx number in any term; else None (one
-    one-row aggregation)."""
-    years = F.transform(four_digit_years(F.col("term")), lambda y: y.cast("int"))
-    row = applicants.agg(
-        F.year(F.max("date_added")).alias("date_year"),
-        F.max(F.array_max(years)).alias("term_year"),
-    ).first()
-    year = row["date_year"] if row["date_year"] is not None else row["term_year"]
+    greatest four-digit 19xx/20xx number in any term; else None (one-row
+    aggregations)."""
+    year = applicants.agg(F.year(F.max("date_added"))).first()[0]
+    if year is None:
+        # Only without any date are the terms searched (a second, rare pass).
+        years = F.transform(four_digit_years(F.col("term")), lambda y: y.cast("int"))
+        year = applicants.agg(F.max(F.array_max(years))).first()[0]
     return None if year is None else int(year)
 
 

@@ -61,3 +61,14 @@ def test_report_on_empty_table(spark, tmp_path):
     assert got[1]["answer"] == "Answer: 0.00%"
     assert got[3]["answer"] == "Answer: NA"
     assert "entire dataset" in got[8]["answer"]
+
+
+def test_latest_term_from_terms_when_no_dates(spark):
+    from admitlake.operators import analytics as A
+    from admitlake.schemas import APPLICANTS
+    # Made-up rows without dates: the year comes from the terms.
+    rows = [(1, None, None, None, None, None, t, None, None, None, None, None, None, None, None)
+            for t in ("Fall 2023", "Spring 2024", "spring 2024 ", "x20251y", "Fall 20245", None)]
+    df = spark.createDataFrame(rows, APPLICANTS)
+    r = A.latest_term_report(df).first()
+    assert (r["season"], r["year"], r["label"], r["rows"]) == ("Spring", 2024, "Spring 2024", 2)
