@@ -111,3 +111,47 @@ def test_replayed_stream_batch_appends_once(spark, root):
     again = load.refresh_batch(spark, entries, vocab, table, base, stage_at=stage).count()
     assert first > 0 and again == first
     assert TableRef(target).scan(spark).count() == first
+
+
+def _strip(v):
+    return (v or "").strip()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_only_new_by_brute_force(spark, root, folder):
+    tables = str(root / folder)
+    incoming = payload_records(spark, tables).collect()
+    earlier = earlier_output(spark, tables).collect()
+    keys = {(_strip(r["url"]), _strip(r["date_added"]), _strip(r["program"])) for r in earlier}
+    want = sorted((r["payload_id"], r["position"]) for r in incoming
+                  if (_strip(r["url"]), _strip(r["date_added"]), _strip(r["program"])) not in keys)
+    got = sorted((r["payload_id"], r["position"]) for r in load.only_new(spark, tables).collect())
+    assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_duplicate_loads_by_brute_force(spark, root, folder):
+    import collections
+    tables = str(root / folder)
+    rows = spark.read.parquet(f"{tables}/applicants.parquet").collect()
+    groups = collections.defaultdict(list)
+    for r in rows:
+        groups[(r["url"], r["date_added"], r["program"])].append(r)
+    others = [c for c in rows[0].asDict() if c not in ("p_id", "url", "date_added", "program")]
+    want = {}
+    for k, g in groups.items():
+        if len(g) >= 2:
+            differing = len({tuple(r[c] for c in others) for r in g}) > 1
+            want[tuple(sorted(r["p_id"] for r in g))] = (k, len(g), differing)
+    got = {tuple(r["p_ids"]): ((r["url"], r["date_added"], r["program"]), r["copies"], r["differing"])
+           for r in load.duplicate_loads(spark, tables).collect()}
+    assert got == want
+
+
+def test_append_then_scan_round_trip(spark, root):
+    from admitlake.plans import jobs
+    tables = str(root / "odd")
+    back = jobs.append_table(spark, tables, fresh("append-"))
+    stored = jobs.scan_table(spark, tables)
+    assert back.schema == stored.schema
+    assert back.exceptAll(stored).count() == 0 and stored.exceptAll(back).count() == 0
