@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import html
 
 import pandas as pd
@@ -47,21 +48,54 @@ def normalize_text(c: Column) -> Column:
     return strip_ws(unescape_html(F.coalesce(c, F.lit(""))))
 
 
-def title_case(c: Column) -> Column:
-    """Python ``str.title``: a letter after a non-letter is upper-case.
+# Python's "cased" characters: upper-case, lower-case and title-case letters.
+# Other letters (CJK, Arabic, ...) behave like punctuation in title casing.
+_CASED = r"\p{IsUppercase}\p{IsLowercase}\p{IsTitlecase}"
+
+
+@functools.cache
+def _title_exceptions() -> dict[str, str]:
+    """Characters whose title case is not their upper case (for example
+    ``ß`` -> ``Ss``, ``ǆ`` -> ``ǅ``), derived from Python's Unicode tables."""
+    out = {}
+    for code in range(0x110000):
+        if 0xD800 <= code < 0xE000:
+            continue
+        ch = chr(code)
+        if ch.title() != ch.upper():
+            out[ch] = ch.title()
+    return out
 
-    The text is cut into letter runs and non-letter runs; each letter run gets
-    an upper-case first letter and lower-case rest.
+
+def title_case(c: Column) -> Column:
+    """Python ``str.title``: a cased letter after a non-cased character is
+    title-cased, later ones lower-cased.
+
+    The text is cut into runs of cased letters and runs of anything else.
+    Each cased run gets its first letter's title case (its upper case but
+    for the few letters whose title case differs) and then the matching
+    stretch of the whole text lower-cased, so context rules such as the
+    Greek final sigma see the whole text.  Lower-casing keeps positions for
+    every letter but ``İ``, which grows; a text holding it lower-cases each
+    run on its own instead.
     """
-    pieces = F.regexp_extract_all(c, F.lit(r"(\p{L}+|\P{L}+)"), 1)
-    cased = F.transform(
-        pieces,
-        lambda p: F.when(
-            p.rlike(r"^\p{L}"),
-            F.concat(F.upper(F.substring(p, 1, 1)), F.lower(F.substring(p, 2, 1 << 30))),
-        ).otherwise(p),
-    )
-    return F.when(c.isNull(), None).otherwise(F.array_join(cased, ""))
+    pieces = F.regexp_extract_all(c, F.lit(f"([{_CASED}]+|[^{_CASED}]+)"), 1)
+    exceptions = F.create_map(*[F.lit(x) for kv in _title_exceptions().items() for x in kv])
+    lowered = F.lower(c)
+    aligned = ~c.contains("\u0130")
+    lengths = F.transform(pieces, lambda p: F.length(p))
+
+    def head(p: Column) -> Column:
+        first = F.substring(p, 1, 1)
+        return F.coalesce(F.try_element_at(exceptions, first), F.upper(first))
+
+    def piece(p: Column, i: Column) -> Column:
+        start = F.aggregate(F.slice(lengths, 1, i), F.lit(0), lambda a, x: a + x) + 1
+        rest = F.when(aligned, F.substring(lowered, start + 1, F.length(p) - 1)).otherwise(
+            F.substring(F.lower(p), F.length(F.lower(F.substring(p, 1, 1))) + 1, 1 << 30))
+        return F.when(p.rlike(f"^[{_CASED}]"), F.concat(head(p), rest)).otherwise(p)
+
+    return F.when(c.isNull(), None).otherwise(F.array_join(F.transform(pieces, piece), ""))
 
 
 def lower_word_of(c: Column) -> Column:
