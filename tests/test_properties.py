@@ -31,3 +31,47 @@ def test_normalize_text_matches_unescape_and_strip(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(normalize_text(F.col("t"))).collect()]
     assert got == [html.unescape(t).strip() for t in texts]
+
+
+DATE_PARTS = st.sampled_from(["March", "mar", "Sept", "31", "1", "13", "2024", "24", "/", "-", ",",
+                              " ", "st", "th", "Added on", "0", "12", "Febr", "dec", "99999"])
+TERM_PARTS = st.sampled_from(["Fall", "f", "SP", "Su", "win", "W", ".", "-", "_", " ", "25", "2025",
+                              "Autumn", "September", "'", "x", "202", "20251"])
+SCORE_PARTS = st.sampled_from(["GRE", "GPA", " ", "3", ".", ",", "76", "800", "170", "-", "%", "n/a", "0"])
+
+
+def joined(parts):
+    return st.lists(st.lists(parts, max_size=7).map("".join), min_size=1, max_size=40)
+
+
+@SETTINGS
+@given(joined(DATE_PARTS))
+def test_dates_match_rules(spark, texts):
+    from admitlake.functions.dates import iso_date
+    import rules as R
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(iso_date(normalize_text(F.col("t")), "2023")).collect()]
+    assert got == [R.iso(R.norm(t), "2023") for t in texts]
+
+
+@SETTINGS
+@given(joined(TERM_PARTS))
+def test_terms_match_rules(spark, texts):
+    from admitlake.functions.terms import normalize_term
+    import rules as R
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(normalize_term(normalize_text(F.col("t")))).collect()]
+    assert got == [R.term(R.norm(t)) for t in texts]
+
+
+@SETTINGS
+@given(joined(SCORE_PARTS))
+def test_scores_match_rules(spark, texts):
+    from admitlake.functions.metrics import validate_metric
+    import rules as R
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    kinds = ["gre", "gre_v", "gre_aw", "gpa"]
+    got = df.select(*[validate_metric(normalize_text(F.col("t")), k).alias(k) for k in kinds]).collect()
+    for t, row in zip(texts, got):
+        for k in kinds:
+            assert row[k] == R.metric(R.norm(t), k), (t, k)
