@@ -75,3 +75,28 @@ def test_scores_match_rules(spark, texts):
     for t, row in zip(texts, got):
         for k in kinds:
             assert row[k] == R.metric(R.norm(t), k), (t, k)
+
+
+RULE_LINES = st.sampled_from([
+    "User-agent: *", "User-agent: BoardBot", "user-agent: mozilla", "USER-AGENT: other",
+    "Disallow: /survey/", "Disallow:", "disallow: /survey/?page=2", "Allow: /survey/?page=1",
+    "ALLOW: /", "Disallow: /", "# note", "Crawl-delay: 2", "", "Disallow: /survey # tail",
+    "Sitemap: https://x.example/s.xml", "nonsense line"])
+PATHS = ["/survey/?page=1", "/survey/?page=2", "/survey/?page=3", "/", "/result/5", "/survey"]
+
+
+@SETTINGS
+@given(st.lists(st.lists(RULE_LINES, max_size=10).map("\n".join), min_size=1, max_size=4))
+def test_robots_match_stdlib(spark, bodies):
+    import urllib.robotparser
+    from admitlake.operators.extraction import robots_filter
+    hosts = [f"h{i}.example" for i in range(len(bodies))]
+    rules = spark.createDataFrame(list(zip(hosts, bodies)), "host string, body string")
+    urls = [(i * 100 + j, f"https://{h}{p}") for i, h in enumerate(hosts) for j, p in enumerate(PATHS)]
+    pages = spark.createDataFrame(urls, "page_id long, url string")
+    for agent in ("Mozilla/5.0", "BoardBot/1.0"):
+        got = {r["page_id"]: r["allowed"] for r in robots_filter(pages, rules, agent).collect()}
+        for pid, url in urls:
+            rp = urllib.robotparser.RobotFileParser()
+            rp.parse(bodies[pid // 100].splitlines())
+            assert got[pid] == rp.can_fetch(agent, url), (agent, url, bodies[pid // 100])
