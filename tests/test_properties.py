@@ -100,3 +100,18 @@ def test_robots_match_stdlib(spark, bodies):
             rp = urllib.robotparser.RobotFileParser()
             rp.parse(bodies[pid // 100].splitlines())
             assert got[pid] == rp.can_fetch(agent, url), (agent, url, bodies[pid // 100])
+
+
+LINK_PARTS = st.sampled_from(["/", "result", "5", "..", ".", "a", "?x=1", "#f", "//", "https://o.example",
+                              "b/"])
+
+
+@SETTINGS
+@given(st.lists(st.lists(LINK_PARTS, max_size=7).map("".join), min_size=1, max_size=40))
+def test_links_match_urllib(spark, links):
+    from admitlake.operators.extraction import canonicalize_links
+    from test_extraction import py_canonical
+    df = spark.createDataFrame(list(enumerate(links)), "entry_id long, link string")
+    got = {r["entry_id"]: r["url"] for r in canonicalize_links(df, "link", ["entry_id"]).collect()}
+    for i, link in enumerate(links):
+        assert got[i] == py_canonical(link), link
