@@ -115,3 +115,58 @@ def test_links_match_urllib(spark, links):
     got = {r["entry_id"]: r["url"] for r in canonicalize_links(df, "link", ["entry_id"]).collect()}
     for i, link in enumerate(links):
         assert got[i] == py_canonical(link), link
+
+
+NAME_PARTS = st.sampled_from(["Physics", "computer science", ",", " at ", " @ ", "  ", "mcg", "McGill.",
+                              "UBC", "u.b.c.", "University Of Toronto", "of", "Ecole d'Art", "-", "\t"])
+
+
+@SETTINGS
+@given(st.lists(st.lists(NAME_PARTS, max_size=6).map("".join), min_size=1, max_size=40))
+def test_split_names_match_rule(spark, texts):
+    from admitlake.operators.names import split_names
+    from test_names import py_split
+    df = spark.createDataFrame([(t,) for t in texts], "program_text string")
+    got = {r["program_text"]: (r["program"], r["university"]) for r in split_names(df).collect()}
+    for t in set(texts):
+        assert got[t] == py_split(t), t
+
+
+# Made-up model replies: fragments of JSON, prose and code fences.
+REPLY_PARTS = st.sampled_from(['{"standardized_program": "Physics"', ', "standardized_university": "X U"',
+                               ', "standardized_university": null', ', "standardized_university": 3', "}",
+                               "{}", "Sure: ", "```json\n", "\n```", "{'a': 1}", '{"x": {"y": 1}}', " ",
+                               '"standardized_program": ""', "{", "}{"])
+
+
+@SETTINGS
+@given(st.lists(st.lists(REPLY_PARTS, max_size=5).map("".join), min_size=1, max_size=40))
+def test_resolve_replies_match_python(spark, replies):
+    from admitlake.operators.names import resolve_replies
+    from test_names import py_resolve
+    rows = [(i, "Physics, Example U", r) for i, r in enumerate(replies)]
+    df = spark.createDataFrame(rows, "reply_id long, program_text string, reply string")
+    got = {r["reply_id"]: (r["program"], r["university"], r["fallback"]) for r in resolve_replies(df).collect()}
+    for i, text, reply in rows:
+        assert got[i] == py_resolve(reply, text), reply
+
+
+# Made-up payload bodies: arrays, envelopes, scalars and broken JSON.
+BODY_PARTS = st.sampled_from(["[", "]", '{"program": "P", "GPA": 3.5}', '{"Degree": null}', ",", '{"rows": ',
+                              "}", '"text"', "0", " ", '{"gpa": "x", "US/International": true}', "[]", "null"])
+
+
+@SETTINGS
+@given(st.lists(st.lists(BODY_PARTS, max_size=6).map("".join), min_size=1, max_size=40))
+def test_payload_records_match_python(spark, bodies):
+    from admitlake.schemas import CLEAN_KEYS
+    from admitlake.sources.json_records import read_json_records
+    from test_sources import py_payload_records, text
+    df = spark.createDataFrame(list(enumerate(bodies)), "payload_id long, body string")
+    records, _ = read_json_records(df)
+    got = {(r["payload_id"], r["position"]): r for r in records.collect()}
+    want = {(i, pos): e for i, b in enumerate(bodies) for pos, e in py_payload_records(b)}
+    assert set(got) == set(want)
+    for k, e in want.items():
+        for col, key in CLEAN_KEYS:
+            assert got[k][col] == text(e.get(key)), (bodies[k[0]], key)
