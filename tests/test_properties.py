@@ -170,3 +170,22 @@ def test_payload_records_match_python(spark, bodies):
     for k, e in want.items():
         for col, key in CLEAN_KEYS:
             assert got[k][col] == text(e.get(key)), (bodies[k[0]], key)
+
+
+WORDS = st.sampled_from(["Uni", "Univ", "versity", " of ", "North", "Nort", "field", "ab", "ba", "a", ""])
+
+
+@SETTINGS
+@given(st.lists(st.lists(WORDS, max_size=4).map("".join), min_size=1, max_size=12),
+       st.lists(st.lists(WORDS, max_size=4).map("".join), min_size=1, max_size=30),
+       st.sampled_from([0.6, 0.84, 0.86]))
+def test_fuzzy_match_matches_difflib(spark, vocab, names, cutoff):
+    import difflib
+    from admitlake.operators.names import fuzzy_match
+    cands = sorted({v for v in vocab if v})
+    vdf = spark.createDataFrame([(v,) for v in cands] or [("",)], "name string").filter("name != ''")
+    ndf = spark.createDataFrame([(n,) for n in names], "name string")
+    got = {r["name"]: r["match"] for r in fuzzy_match(ndf, vdf, cutoff).collect()}
+    for n in set(names):
+        found = difflib.get_close_matches(n, cands, n=1, cutoff=cutoff) if n else []
+        assert got[n] == (found[0] if found else None), (n, cands)
