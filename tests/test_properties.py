@@ -189,3 +189,44 @@ def test_fuzzy_match_matches_difflib(spark, vocab, names, cutoff):
     for n in set(names):
         found = difflib.get_close_matches(n, cands, n=1, cutoff=cutoff) if n else []
         assert got[n] == (found[0] if found else None), (n, cands)
+
+
+SPACES = st.sampled_from(list("ab \t\n\r\x0b\x0c\x1c\x1d\x1e\x1f\x85\xa0\u1680\u2000\u200a\u200b"
+                              "\u2028\u2029\u202f\u205f\u3000\ufeff&;nbsp#x20"))
+
+
+@SETTINGS
+@given(st.lists(st.text(alphabet=SPACES, max_size=16), min_size=1, max_size=40))
+def test_strip_matches_python(spark, texts):
+    from admitlake.functions.text import collapse_ws, strip_ws
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = df.select(strip_ws(F.col("t")).alias("s"), normalize_text(F.col("t")).alias("n"),
+                    strip_ws(collapse_ws(F.col("t"))).alias("c")).collect()
+    for t, r in zip(texts, got):
+        assert r["s"] == t.strip(), repr(t)
+        assert r["n"] == html.unescape(t).strip(), repr(t)
+        assert r["c"] == " ".join(t.split()), repr(t)
+
+
+STATUS_PARTS = st.sampled_from(["Accepted", "accepted", "Rejected", " on ", "  on ", "ON", "1", "31", "Mar",
+                                "March", ",", "2024", "/", "2", "st", "via E-mail", "Wait listed", "-"])
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.lists(STATUS_PARTS, max_size=7).map("".join),
+                          st.sampled_from(["", "March 1, 2023", "2019-05-01", "Added on 3 Apr", "x"])),
+                min_size=1, max_size=40))
+def test_decision_dates_match_rules(spark, rows):
+    from admitlake.operators.cleaning import decision_dates
+    from admitlake.schemas import RAW_ENTRY, RAW_KEYS
+    import rules as R
+    data = []
+    for i, (status, added) in enumerate(rows):
+        rec = {k: "" for k in RAW_KEYS}
+        rec.update(status=status, added_on=added)
+        data.append((i, *[rec[k] for k in RAW_KEYS]))
+    got = {r["entry_id"]: r for r in decision_dates(spark.createDataFrame(data, RAW_ENTRY)).collect()}
+    for i, (status, added) in enumerate(rows):
+        s, a = R.norm(status), R.norm(added)
+        assert got[i]["accepted_on"] == R.decision(s, a, "accepted"), (status, added)
+        assert got[i]["rejected_on"] == R.decision(s, a, "rejected"), (status, added)
