@@ -230,3 +230,51 @@ def test_decision_dates_match_rules(spark, rows):
         s, a = R.norm(status), R.norm(added)
         assert got[i]["accepted_on"] == R.decision(s, a, "accepted"), (status, added)
         assert got[i]["rejected_on"] == R.decision(s, a, "rejected"), (status, added)
+
+
+TAG_PARTS = st.sampled_from(["<b>", "</b>", "<br>", "<!-- c -->", "< notatag>", "<3", "a", " ", "\n", ">",
+                             "<p class='x'>", "&amp;", "<1>", "<"])
+
+
+@SETTINGS
+@given(st.lists(st.lists(TAG_PARTS, max_size=8).map("".join), min_size=1, max_size=40))
+def test_strip_tags_matches_rule(spark, texts):
+    import re
+    from admitlake.functions.text import strip_tags
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(strip_tags(F.col("t"))).collect()]
+    want = [" ".join(re.sub(r"<[A-Za-z/!][^>]*>", "", t).split()) for t in texts]
+    assert got == want
+
+
+LINE_PARTS = st.sampled_from(['{"program": "P"', ', "GPA": 3.9', ', "llm-generated-university": null', "}",
+                              "None", " ", "[1]", '{"Degree": "PhD"}', "{", "\t"])
+
+
+@SETTINGS
+@given(st.lists(st.lists(LINE_PARTS, max_size=5).map("".join), min_size=1, max_size=40))
+def test_jsonl_lines_match_python(spark, lines):
+    import json
+    from admitlake.schemas import ENRICHED_KEYS
+    from admitlake.sources.json_records import read_jsonl_records
+    from test_sources import text
+    df = spark.createDataFrame([(i, 1, i, ln) for i, ln in enumerate(lines)],
+                               "line_id long, run_id long, line_no int, line string")
+    records, bad = read_jsonl_records(df)
+    got = {r["line_id"]: r for r in records.collect()}
+    bad_ids = {r["line_id"] for r in bad.collect()}
+    for i, ln in enumerate(lines):
+        s = ln.strip()
+        if not s:
+            assert i not in got and i not in bad_ids
+            continue
+        try:
+            v = json.loads(s)
+        except ValueError:
+            v = None
+        if isinstance(v, dict):
+            assert i in got
+            for col, key in ENRICHED_KEYS:
+                assert got[i][col] == text(v.get(key)), (ln, key)
+        else:
+            assert i in bad_ids and i not in got, ln
