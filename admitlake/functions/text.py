@@ -78,24 +78,47 @@ def title_case(c: Column) -> Column:
     Greek final sigma see the whole text.  Lower-casing keeps positions for
     every letter but ``İ``, which grows; a text holding it lower-cases each
     run on its own instead.
+
+    The text and its lower case are bound once (a one-element array), and
+    the runs are folded left to right carrying their start position, so
+    each row is scanned a fixed number of times.
     """
-    pieces = F.regexp_extract_all(c, F.lit(f"([{_CASED}]+|[^{_CASED}]+)"), 1)
     exceptions = F.create_map(*[F.lit(x) for kv in _title_exceptions().items() for x in kv])
-    lowered = F.lower(c)
-    aligned = ~c.contains("\u0130")
-    lengths = F.transform(pieces, lambda p: F.length(p))
 
-    def head(p: Column) -> Column:
-        first = F.substring(p, 1, 1)
-        return F.coalesce(F.try_element_at(exceptions, first), F.upper(first))
+    def titled(s: Column) -> Column:
+        t, low, table = s["t"], s["low"], s["ex"]
+
+        def head(p: Column) -> Column:
+            first = F.substring(p, 1, 1)
+            return F.coalesce(F.try_element_at(table, first), F.upper(first))
+
+        aligned = ~t.contains("\u0130")
+        pieces = F.regexp_extract_all(t, F.lit(f"([{_CASED}]+|[^{_CASED}]+)"), 1)
+
+        def step(acc: Column, p: Column) -> Column:
+            rest = F.when(aligned, F.substring(low, acc["pos"] + 1, F.length(p) - 1)).otherwise(
+                F.substring(F.lower(p), F.length(F.lower(F.substring(p, 1, 1))) + 1, 1 << 30))
+            piece = F.when(p.rlike(f"^[{_CASED}]"), F.concat(head(p), rest)).otherwise(p)
+            return F.struct((acc["pos"] + F.length(p)).alias("pos"),
+                            F.concat(acc["out"], piece).alias("out"))
+
+        start = F.struct(F.lit(1).alias("pos"), F.lit("").alias("out"))
+        return F.aggregate(pieces, start, step)["out"]
+
+    def ascii_titled(t: Column) -> Column:
+        # Plain ASCII has no uncased letters, special title cases or
+        # context rules: upper-case the first letter of each letter run.
+        runs = F.regexp_extract_all(t, F.lit("([A-Za-z]+|[^A-Za-z]+)"), 1)
+        return F.array_join(F.transform(runs, lambda p: F.when(
+            p.rlike("^[A-Za-z]"),
+            F.concat(F.upper(F.substring(p, 1, 1)), F.lower(F.substring(p, 2, 1 << 30)))).otherwise(p)), "")
 
-    def piece(p: Column, i: Column) -> Column:
-        start = F.aggregate(F.slice(lengths, 1, i), F.lit(0), lambda a, x: a + x) + 1
-        rest = F.when(aligned, F.substring(lowered, start + 1, F.length(p) - 1)).otherwise(
-            F.substring(F.lower(p), F.length(F.lower(F.substring(p, 1, 1))) + 1, 1 << 30))
-        return F.when(p.rlike(f"^[{_CASED}]"), F.concat(head(p), rest)).otherwise(p)
+    def either(s: Column) -> Column:
+        t = s["t"]
+        return F.when(t.rlike("^[\\x00-\\x7f]*$"), ascii_titled(t)).otherwise(titled(s))
 
-    return F.when(c.isNull(), None).otherwise(F.array_join(F.transform(pieces, piece), ""))
+    bound = F.array(F.struct(c.alias("t"), F.lower(c).alias("low"), exceptions.alias("ex")))
+    return F.get(F.transform(bound, either), 0)
 
 
 def lower_word_of(c: Column) -> Column:
