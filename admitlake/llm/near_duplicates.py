@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from admitlake.llm import repeats
@@ -96,18 +96,18 @@ def _features(chunk: pa.Table, answer: pa.Table, size: int, percent: int, layout
     ], names=["doc_id", "n_shingles", "set_a", "set_b", "shared", "halves"])
 
 
-def _may_link(a: str, b: str, percent: int) -> Column:
-    """Whether sizes and shared shingles still allow the similarity."""
-    most = F.least(F.col(f"{a}.c"), F.col(f"{b}.c"))
-    return 100 * most >= percent * (F.col(f"{a}.n") + F.col(f"{b}.n") - most)
-
-
 def _confirmed(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose full sets are similar enough.
 
+    Sizes and counts of shared shingles rule most others out before any set is moved.
     Shingles outside ``shared`` are in one document only, so they count for the
     union's size and never for the intersection's.
     """
+    side = lambda x, *more: nodes.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"), *more)
+    size = lambda x: F.col("c").alias(f"c_{x}")
+    most = F.least("c_a", "c_b")
+    pairs = (pairs.join(side("a", size("a")), "a").join(side("b", size("b")), "b")
+             .where(100 * most >= percent * (F.col("n_a") + F.col("n_b") - most)).select("a", "b"))
     side = lambda x: nodes.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("shared").alias(f"set_{x}"))
     common = F.size(F.array_intersect("set_a", "set_b"))
     return (pairs.join(side("a"), "a").join(side("b"), "b").withColumn("common", common)
@@ -152,18 +152,21 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = S
 def _link(nodes: DataFrame, percent: int) -> DataFrame:
     """Components of the linked nodes: ``node`` and ``component``."""
     # The share of a set that others hold tells how central a document is.
-    node = F.struct((F.col("c") / F.col("n")).alias("central"), (-F.col("id")).alias("rank"), "id", "n", "c")
-    left = nodes.select(node.alias("node"), "halves", F.posexplode(F.slice("halves", 1, HALF_KEYS)).alias("i", "x"))
-    tables = (left.select("node", "i", "x", F.posexplode(F.slice("halves", HALF_KEYS + 1, HALF_KEYS)).alias("j", "y"))
-              .select(F.xxhash64("i", "x", "j", "y").alias("bucket"), "node"))
-    hubs = tables.groupBy("bucket").agg(F.max("node").alias("hub"), F.count("*").alias("members"))
-    buckets = (tables.join(hubs.where("members > 1"), "bucket")).checkpoint()
-
-    pairs = buckets.where(F.col("node.id") != F.col("hub.id"))
-    tried = edges = None
+    left = nodes.select("id", (F.col("c") / F.col("n")).cast("float").alias("central"), "halves",
+                        F.posexplode(F.slice("halves", 1, HALF_KEYS)).alias("i", "x"))
+    tables = (left.select("id", "central", "i", "x",
+                          F.posexplode(F.slice("halves", HALF_KEYS + 1, HALF_KEYS)).alias("j", "y"))
+              .select(F.xxhash64("i", "x", "j", "y").alias("bucket"), "central", "id"))
+    # Similar documents meet in many tables: of buckets with the same members, one is enough.
+    members = (tables.groupBy("bucket").agg(F.max(F.struct("central", "id")).alias("hub"), F.count("*").alias("members"),
+                                            F.bit_xor(F.xxhash64("id")).alias("mark"))
+               .where("members > 1").groupBy("members", "mark", F.col("hub.id").alias("hub"))
+               .agg(F.min("bucket").alias("bucket")).select("bucket", "hub"))
+    buckets = tables.join(members, "bucket").checkpoint()
+
+    pairs, tried, edges = buckets.where("id != hub"), None, None
     while True:
-        pairs = (pairs.where(_may_link("node", "hub", percent))
-                 .select(F.least("node.id", "hub.id").alias("a"), F.greatest("node.id", "hub.id").alias("b")).distinct())
+        pairs = pairs.select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
         pairs = pairs.checkpoint()
@@ -173,15 +176,13 @@ def _link(nodes: DataFrame, percent: int) -> DataFrame:
         tried = pairs if tried is None else tried.union(pairs)
         edges = found if edges is None else edges.union(found)
         labels = connected_components(edges)
-        # Within each bucket, what is apart from the hub is compared with the most
-        # central document among it, as are the members linked with the hub.
-        label = F.coalesce("component", F.col("node.id"))
-        apart = (buckets.join(labels.withColumnRenamed("node", "id"), F.col("node.id") == F.col("id"), "left")
-                 .select("bucket", "node", "hub", label.alias("own")))
-        main = labels.select(F.col("node").alias("id"), F.col("component").alias("main"))
-        apart = (apart.join(main, F.col("hub.id") == F.col("id"), "left")
-                 .withColumn("main", F.coalesce("main", F.col("hub.id"))).drop("id", "hub"))
-        second = (apart.where("own != main").groupBy("bucket")
-                  .agg(F.max(F.struct("node", "own")).alias("next"))
-                  .select("bucket", F.col("next.node").alias("hub"), F.col("next.own").alias("hub_own")))
-        pairs = apart.join(second, "bucket").where("own != hub_own").select("bucket", "node", "hub")
+        # In each bucket, the most central document among those apart from the hub is
+        # the next to be compared with all that are apart from it.
+        of = lambda x: labels.select(F.col("node").alias(x), F.col("component").alias(f"{x}_label"))
+        apart = (buckets.join(of("id"), "id", "left").join(of("hub"), "hub", "left")
+                 .select("bucket", "central", "id", F.coalesce("id_label", "id").alias("own"),
+                         F.coalesce("hub_label", "hub").alias("main")))
+        following = (apart.where("own != main").groupBy("bucket")
+                     .agg(F.max(F.struct("central", "id", "own")).alias("next"))
+                     .select("bucket", F.col("next.id").alias("hub"), F.col("next.own").alias("hub_own")))
+        pairs = apart.join(following, "bucket").where("own != hub_own")
