@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from admitlake.llm import copies, mixing, near_duplicates, packing, sharding, substrings
+from admitlake.llm import copies, mixing, near_duplicates, packing, secrets, sharding, substrings
 from admitlake.llm.text import word_count
 from admitlake.session import shared_dir, table_path
 
@@ -61,3 +61,13 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     mix = mixing.mix_sources(_documents(spark, tables_dir), word_count(F.col("text")))
     return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("times")).alias("taken"),
                       "source", "times", "finish")
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document holds secrets: known shapes, and random strings besides."""
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return secrets.find_secrets(_documents(spark, tables_dir)).select(
+        "doc_id", count("assign"), count("access"), count("hex"),
+        F.sha2(joined(F.filter("found", lambda s: s["kind"] != "random")), 256).alias("base_sha256"),
+        joined(F.col("found")).alias("spans"))
