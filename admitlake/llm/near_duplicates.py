@@ -21,12 +21,12 @@ from admitlake.llm.components import connected_components
 from admitlake.llm.repeats import CHUNK, Layout
 from admitlake.llm.words import SEQUENCE_BASES, U64, scramble, sequence_hashes, words_of
 
-SHINGLE_WORDS = 3
-SIMILARITY_PERCENT = 85
+SHINGLE_WORDS = 5
+SIMILARITY_PERCENT = 80
 #: Half keys on each side; their square is the number of tables.
 HALF_KEYS = 10
-#: Minhashes in a half key.  At a similarity of 0.85 a pair shares a bucket with
-#: probability (1 - (1 - 0.85 ** 3) ** 10) ** 2 = 0.9998.
+#: Minhashes in a half key.  At a similarity of 0.8 a pair shares a bucket with
+#: probability (1 - (1 - 0.8 ** 3) ** 10) ** 2 = 0.998, at 0.85 with 0.9999.
 KEY_HASHES = 3
 
 _FEATURES = "doc_id long, n_shingles long, set_a long, set_b long, shared array<long>, halves array<long>"

@@ -11,7 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from admitlake.llm import copies, mixing, near_duplicates, packing, secrets, sharding, substrings
+from admitlake.llm import (
+    classifier, copies, mixing, near_duplicates, packing, quality, secrets, sharding, substrings, urls,
+)
 from admitlake.llm.text import word_count
 from admitlake.session import shared_dir, table_path
 
@@ -28,8 +30,8 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The group of near-duplicates that each document belongs to."""
-    return near_duplicates.near_duplicates(_documents(spark, tables_dir))
+    """The group of documents linked by 85 % equal three-word shingles that each belongs to."""
+    return near_duplicates.near_duplicates(_documents(spark, tables_dir), size=3, percent=85)
 
 
 def exact_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,3 +73,21 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", count("assign"), count("access"), count("hex"),
         F.sha2(joined(F.filter("found", lambda s: s["kind"] != "random")), 256).alias("base_sha256"),
         joined(F.col("found")).alias("spans"))
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents the quality rules keep, and the counts they judge by."""
+    return quality.apply_rules(_documents(spark, tables_dir)).select(
+        "doc_id", *[f"quality.{c}" for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                                             "base_failed", "kept", "n_host_lines")])
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which pages their address allows."""
+    shared_dir(spark)
+    return urls.judge_pages(spark.read.parquet(table_path(tables_dir, "pages")))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality of each document, learned from the labelled ones."""
+    return classifier.score_quality(_documents(spark, tables_dir), spark.read.parquet(table_path(tables_dir, "labels")))
