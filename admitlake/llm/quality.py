@@ -33,18 +33,23 @@ def _line_hash(line: Column) -> Column:
     return F.xxhash64(F.regexp_replace(F.lower(F.btrim(line, F.lit(_WHITE))), r"[\x20\x09-\x0D]+|\d+", "0"))
 
 
-def repeated_words(found: Column, size: int = REPEAT_WINDOW) -> Column:
-    """Words inside runs of ``size`` words that the text holds twice or more."""
-    runs = F.when(F.size(found) < size, F.array().cast("array<long>")).otherwise(F.transform(
-        F.sequence(F.lit(1), F.size(found) - size + 1), lambda i: F.xxhash64(F.slice(found, i, F.lit(size)))))
-    ranked = F.sort_array(F.transform(runs, lambda run, i: F.struct(run.alias("run"), i.alias("at"))))
+def with_repeated_words(df: DataFrame, found: str, out: str, size: int = REPEAT_WINDOW) -> DataFrame:
+    """Add the number of words inside runs of ``size`` words that a text holds twice or more.
+
+    ``found`` names the column of words.  Each step is a column, so that it is computed once.
+    """
     after = lambda items: F.slice(items, F.lit(2), F.greatest(F.size(items), F.lit(1)))
-    # Equal runs are neighbours in hash order; both of a pair count.
-    pairs = F.zip_with(ranked, after(ranked), lambda a, b: F.when(a["run"] == b["run"], F.array(a["at"], b["at"])))
+    runs = F.when(F.size(found) >= size, F.transform(
+        F.sequence(F.lit(1), F.size(found) - size + 1), lambda i: F.xxhash64(F.slice(found, i, F.lit(size)))))
+    # Most texts repeat nothing.  In the others, equal runs are neighbours in hash order.
+    ranked = F.when(F.size(F.array_distinct("__runs")) < F.size("__runs"), F.sort_array(
+        F.transform("__runs", lambda run, i: F.struct(run.alias("run"), i.alias("at")))))
+    pairs = F.zip_with("__ranked", after(F.col("__ranked")), lambda a, b: F.when(a["run"] == b["run"], F.array(a["at"], b["at"])))
     starts = F.sort_array(F.array_distinct(F.flatten(F.filter(pairs, lambda p: p.isNotNull()))))
-    covered = F.aggregate(F.zip_with(starts, after(starts), lambda a, b: F.least(F.coalesce(b - a, F.lit(size)), F.lit(size))),
-                          F.lit(0), lambda total, x: total + x)
-    return F.when(F.size(F.array_distinct(runs)) == F.size(runs), 0).otherwise(covered).cast("long")
+    covered = F.aggregate(F.zip_with("__starts", after(F.col("__starts")), lambda a, b: F.least(
+        F.coalesce(b - a, F.lit(size)), F.lit(size))), F.lit(0), lambda total, x: total + x)
+    return (df.withColumn("__runs", runs).withColumn("__ranked", ranked).withColumn("__starts", starts)
+            .withColumn(out, F.coalesce(covered, F.lit(0)).cast("long")).drop("__runs", "__ranked", "__starts"))
 
 
 def host_lines(docs: DataFrame, host: str = "source") -> DataFrame:
@@ -85,15 +90,18 @@ def apply_rules(docs: DataFrame, host: str = "source") -> DataFrame:
     judged = (docs.drop("quality").withColumn("__key", F.xxhash64(host)).join(lists, F.col("__key") == F.col("__host"), "left")
               .withColumns({"__words": words(F.col("text")), "__lines": _lines(F.col("text")), "__rest": rest}))
     length = lambda chars: F.length(F.translate(text, chars, "")).cast("long")
-    judged = judged.withColumns({"__n": F.size("__words").cast("long"), "__repeat": repeated_words(F.col("__words")),
-                                 "__left": F.size(F.split("__rest", "\n"))})
+    judged = with_repeated_words(judged, "__words", "__repeat").withColumns({
+        "__n": F.size("__words").cast("long"), "__left": F.size(F.split("__rest", "\n"))})
     failed = (F.col("__n") < MIN_WORDS) | (100 * F.col("__repeat") > MAX_REPEAT_PERCENT * F.col("__n"))
     removed = F.size(F.split(text, "\n")) - F.coalesce("__left", F.lit(1))
     depleted = (removed > 0) & (F.size(words(F.col("__rest"))) < MIN_WORDS)
-    return judged.withColumn("quality", F.struct(
+    # Emitted by a generator, the verdict is computed once: filters on it stay above,
+    # instead of being copied, with all that they are made of, below.
+    verdict = F.explode(F.array(F.struct(
         F.col("__n").alias("n_words"), length(_WHITE).alias("word_chars"),
         (F.length(text) - length(SYMBOLS)).alias("n_symbols"),
         (F.size("__lines") - F.size(F.array_distinct("__lines"))).cast("long").alias("n_dup_lines"),
         F.col("__repeat").alias("n_repeat_words"), failed.alias("base_failed"),
         removed.cast("long").alias("n_host_lines"), (~failed & ~depleted).alias("kept"),
-    )).withColumn("text", F.col("__rest")).select(*docs.drop("quality").columns, "quality")
+    ))).alias("quality")
+    return judged.select(*[F.col("__rest").alias("text") if c == "text" else c for c in docs.drop("quality").columns], verdict)
