@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from admitlake.functions.frames import broadcast_if_small
 from admitlake.llm import repeats
 from admitlake.llm.components import connected_components
 from admitlake.llm.repeats import CHUNK, Layout
@@ -29,6 +30,9 @@ HALF_KEYS = 10
 #: probability (1 - (1 - 0.8 ** 3) ** 10) ** 2 = 0.998, at 0.85 with 0.9999.
 KEY_HASHES = 3
 
+#: Up to this many ids (8 bytes each) are sent to every executor.
+BROADCAST_IDS = 1_000_000
+
 _FEATURES = "doc_id long, n_shingles long, set_a long, set_b long, shared array<long>, halves array<long>"
 
 
@@ -107,7 +111,10 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     size = lambda x: F.col("c").alias(f"c_{x}")
     most = F.least("c_a", "c_b")
     pairs = (pairs.join(side("a", size("a")), "a").join(side("b", size("b")), "b")
-             .where(100 * most >= percent * (F.col("n_a") + F.col("n_b") - most)).select("a", "b"))
+             .where(100 * most >= percent * (F.col("n_a") + F.col("n_b") - most)).select("a", "b").checkpoint())
+    # Only the sets of these pairs are moved, unless the pairs are too many to tell everyone.
+    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+    nodes = nodes.join(broadcast_if_small(ids, BROADCAST_IDS), "id", "left_semi")
     side = lambda x: nodes.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("shared").alias(f"set_{x}"))
     common = F.size(F.array_intersect("set_a", "set_b"))
     return (pairs.join(side("a"), "a").join(side("b"), "b").withColumn("common", common)
@@ -184,5 +191,8 @@ def _link(nodes: DataFrame, percent: int) -> DataFrame:
                          F.coalesce("hub_label", "hub").alias("main")))
         following = (apart.where("own != main").groupBy("bucket")
                      .agg(F.max(F.struct("central", "id", "own")).alias("next"))
-                     .select("bucket", F.col("next.id").alias("hub"), F.col("next.own").alias("hub_own")))
-        pairs = apart.join(following, "bucket").where("own != hub_own")
+                     .select("bucket", F.col("next.id").alias("hub"), F.col("next.own").alias("hub_own"),
+                             F.col("next.central").alias("hub_central")))
+        # An intersection is at most the shared part of either set, whatever their sizes.
+        most = 1 / F.col("central") + 1 / F.col("hub_central") - 1
+        pairs = apart.join(following, "bucket").where((F.col("own") != F.col("hub_own")) & (percent * most <= 100.001))
