@@ -31,8 +31,9 @@ def raw_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read(spark, tables_dir, "scraped_entries")
 
 
-def payload_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return JR.read_json_records(read(spark, tables_dir, "entry_payloads"))[0]
+def payload_records(spark: SparkSession, tables_dir: str,
+                    keys: list[tuple[str, str]] = CLEAN_KEYS) -> DataFrame:
+    return JR.read_json_records(read(spark, tables_dir, "entry_payloads"), keys=keys)[0]
 
 
 def earlier_output(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,7 +95,7 @@ def strip_comment_markup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def type_applicants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed applicant columns of the stored payload records."""
-    return C.type_applicants(payload_records(spark, tables_dir))
+    return C.type_applicants(payload_records(spark, tables_dir, ENRICHED_KEYS))
 
 
 # ---- sources and sinks ---------------------------------------------------

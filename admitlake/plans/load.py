@@ -46,13 +46,13 @@ def assign_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_applicants(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Append every payload record, typed and numbered, to the applicants table."""
     table = applicants_table(spark, tables_dir, target)
-    return L.load_applicants(spark, payload_records(spark, tables_dir), table)
+    return L.load_applicants(spark, payload_records(spark, tables_dir, ENRICHED_KEYS), table)
 
 
 def _idempotent(spark: SparkSession, tables_dir: str, target: str | None):
     table = applicants_table(spark, tables_dir, target)
     audit_to = f"{table.write_path}_audit"
-    return L.idempotent_load(spark, payload_records(spark, tables_dir), table, audit_to)
+    return L.idempotent_load(spark, payload_records(spark, tables_dir, ENRICHED_KEYS), table, audit_to)
 
 
 def idempotent_load(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
@@ -117,8 +117,9 @@ def refresh_batch(spark: SparkSession, entries: DataFrame, vocab: DataFrame, tab
 
 
 def refresh_applicants(spark: SparkSession, tables_dir: str, target: str | None = None,
-                       budget: int = X.DEFAULT_BUDGET) -> DataFrame:
-    """Stored pages to new typed applicant rows appended to the table."""
+                       budget: int | None = None) -> DataFrame:
+    """Stored pages to new typed applicant rows appended to the table; with a
+    ``budget``, only the first pages that hold so many entries."""
     table = applicants_table(spark, tables_dir, target)
     entries = extract.scrape_entries(spark, tables_dir, budget=budget)
     return refresh_batch(spark, entries, standardize.vocab(spark, tables_dir), table)
@@ -141,10 +142,10 @@ def resume_enrichment(spark: SparkSession, tables_dir: str, work: str | None = N
 
 
 def stream_refresh_applicants(spark: SparkSession, tables_dir: str, work: str | None = None,
-                              budget: int = X.DEFAULT_BUDGET, source: str | None = None) -> DataFrame:
+                              budget: int | None = None, source: str | None = None) -> DataFrame:
     """The applicants table refreshed from listing pages read as a stream
     (the stored pages, or the folder ``source`` new page files arrive in);
-    the entry budget of the crawl spans all micro-batches."""
+    a budget, if given, spans all micro-batches."""
     work = work or fresh_dir(spark, "streams/refresh")
     table = applicants_table(spark, tables_dir, f"{work}/table")
     rules = extract.crawl_rules(spark, tables_dir)
@@ -153,12 +154,15 @@ def stream_refresh_applicants(spark: SparkSession, tables_dir: str, work: str |
 
     def refresh(pages: DataFrame, base: TableRef, tbl: TableRef, locked: bool,
                 state: str | None, stage_at: str) -> str:
+        stage = lambda df: materialize(spark, df, "stage/stream-pages")
+        if budget is None:
+            refresh_batch(spark, X.scrape(pages, rules, budget=None, stage=stage), vocab, tbl, base, locked, stage_at)
+            return json.dumps({"entries": 0, "stopped": False})
         # The page budget carries over from batch to batch, so pages arriving
         # in page order are capped as one refresh over all of them would be.
         start = X.BudgetState(**json.loads(state)) if state else X.BudgetState()
         entries, after = X.scrape_continued(
-            pages, rules, start, budget=budget,
-            stage=lambda df: materialize(spark, df, "stage/stream-pages"))
+            pages, rules, start, budget=budget, stage=stage)
         refresh_batch(spark, entries, vocab, tbl, base, locked, stage_at)
         return json.dumps({"entries": after.entries, "stopped": after.stopped})
 

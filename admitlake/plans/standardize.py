@@ -52,10 +52,10 @@ def resolve_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return N.resolve_replies(read(spark, tables_dir, "name_replies"))
 
 
-def infer_names(spark: SparkSession, tables_dir: str, load_predictor=N.rule_predictor) -> DataFrame:
+def infer_names(spark: SparkSession, tables_dir: str, load_predictor=N.comma_predictor) -> DataFrame:
     """Model replies, and the names read from them, per distinct program text.
 
-    Without a configured model the rule predictor answers, so the prompt,
+    Without a configured model a stand-in answers, so the prompt,
     batching and reply parsing run end to end.
     """
     replies = N.infer_names(read(spark, tables_dir, "name_replies"), load_predictor)

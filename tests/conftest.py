@@ -1,21 +1,14 @@
-"""Shared fixtures: one local session, the folder of stored test tables and
-DuckDB views over a folder of tables."""
+"""Shared fixtures: one local session and the folder of stored test tables."""
 
 from __future__ import annotations
 
-import datetime as dt
-import math
 import os
 import tempfile
 from pathlib import Path
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["applicants", "scraped_entries", "listing_pages", "entry_payloads", "output_lines",
-          "name_replies", "canon_names", "crawl_rules"]
-
 
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
@@ -46,54 +39,3 @@ def spark():
 @pytest.fixture(scope="session")
 def root() -> Path:
     return data_root()
-
-
-def duck(folder: str | Path) -> duckdb.DuckDBPyConnection:
-    """An in-memory DuckDB with a view per stored table of ``folder``."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = Path(folder) / f"{t}.parquet"
-        if path.exists():
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, float):
-        return ("f", v)
-    if isinstance(v, dt.datetime):
-        return ("t", v.replace(tzinfo=None))
-    if isinstance(v, (list, tuple)):
-        return ("l", tuple(_norm(x) for x in v))
-    return ("v", v)
-
-
-def _key(row):
-    return tuple((x is None, repr(_norm(x)) if x is not None else "") for x in row)
-
-
-def same_value(a, b, tol: float = 1e-9) -> bool:
-    if a is None or b is None:
-        return a is None and b is None
-    if isinstance(a, float) or isinstance(b, float):
-        a, b = float(a), float(b)
-        if math.isnan(a) or math.isnan(b):
-            return math.isnan(a) and math.isnan(b)
-        return abs(a - b) <= tol * max(1.0, abs(a), abs(b))
-    if isinstance(a, dt.datetime) and isinstance(b, dt.datetime):
-        return a.replace(tzinfo=None) == b.replace(tzinfo=None)
-    if isinstance(a, (list, tuple)) and isinstance(b, (list, tuple)):
-        return len(a) == len(b) and all(same_value(x, y, tol) for x, y in zip(a, b))
-    return a == b
-
-
-def assert_same_rows(got: list, want: list, ordered: bool = False) -> None:
-    """Rows equal as multisets (or in order), floats to a relative 1e-9."""
-    got = [tuple(r) for r in got]
-    want = [tuple(r) for r in want]
-    assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
-    if not ordered:
-        got, want = sorted(got, key=_key), sorted(want, key=_key)
-    for g, w in zip(got, want):
-        assert len(g) == len(w) and all(same_value(x, y) for x, y in zip(g, w)), f"{g} != {w}"

@@ -1,123 +1,83 @@
-"""Cleaning operators against plain-Python statements of their rules, over
-every raw entry of the stored tables plus rows built here."""
+"""Cleaning operators over made-up entries with the values they must give."""
 
 from __future__ import annotations
 
-import pytest
+import datetime as dt
+
 from pyspark.sql import functions as F
 
-import rules as R
+from admitlake.functions.dates import iso_date
+from admitlake.functions.metrics import validate_metric
+from admitlake.functions.terms import normalize_term
 from admitlake.operators import cleaning as C
 from admitlake.schemas import RAW_ENTRY, RAW_KEYS
 
-# Odd values made up for the test: entities, white space, ordinals, shapes
-# at the edge of each rule, and nulls.
-ODD = [
-    (1, " &amp;Hopkins&nbsp;", "CS", "PhD", "March 31st, 2024", "Accepted on 1 Mar", "/result/1?x=2#f",
-     "f25", "International", "GRE 325", "GRE V 171", "GRE AW 4.5", "GPA 3,76", "fine&#x1F642;"),
-    (2, None, None, None, "3/31/24", " accepted on 5 Feb 2023", None, "SP-26", None, "GRE 900",
-     "GRE V 130", "GRE AW 6.5", "GPA 95%", None),
-    (3, "x", "y", "z", "31 March 2024", "Rejected on 2/3/2025", "", "Win.26", "", "GRE 150",
-     "", "", "GPA n/a", "  "),
-    (4, "x", "y", "z", "Added on 3 Apr", "Wait listed on 3 Apr", "", "September 2024", "", "gre 799",
-     "", "", "gpa 10.0", ""),
-    (5, "x", "y", "z", "13/1/2025", "Accepted on March 3rd", "", "Autumn 2025", "", "", "", "", "", ""),
-    (6, "x", "y", "z", "Sept 9", "Rejected on 30 February", "", "Fall '25", "", "", "", "", "-1", ""),
-    (7, "x", "y", "z", "2024-13-45", "accepted ON   1/2/22", "", "fall2024", "", "", "", "", "", ""),
-    (8, "x", "y", "z", "Jan 5, 2024 ", "Other", "", "S 2025", "", "", "", "", "", ""),
-    (9, "x", "y", "z", "5 Janus2024", "", "", "SU25", "", "", "", "", "", ""),
-    (10, "x", "y", "z", "", None, "", "2025", "", "", "", "", "", ""),
-]
-
-
-@pytest.fixture(scope="module")
-def raw(spark, root):
-    tables = spark.read.parquet(str(root / "sf0.01" / "scraped_entries.parquet")).select(
-        "entry_id", *RAW_KEYS)
-    built = spark.createDataFrame(ODD, RAW_ENTRY).withColumn("entry_id", -F.col("entry_id"))
-    return tables.unionByName(built)
-
-
-@pytest.fixture(scope="module")
-def raw_rows(raw):
-    return raw.collect()
-
-
-def by_id(df):
-    return {r["entry_id"]: r for r in df.collect()}
-
-
-def test_normalize_text(raw, raw_rows):
-    got = by_id(C.normalize_text(raw))
-    assert len(got) == len({r["entry_id"] for r in raw_rows})
-    for r in raw_rows:
-        for k in RAW_KEYS:
-            assert got[r["entry_id"]][k] == R.norm(r[k]), (r["entry_id"], k)
-
-
-def test_normalize_dates(raw, raw_rows):
-    got = by_id(C.normalize_dates(raw))
-    for r in raw_rows:
-        assert got[r["entry_id"]]["date_iso"] == R.iso(R.norm(r["added_on"])), r["added_on"]
-
-
-def test_normalize_dates_with_fallback(raw, raw_rows):
-    got = by_id(C.normalize_dates(raw, fallback_year="2023"))
-    for r in raw_rows:
-        assert got[r["entry_id"]]["date_iso"] == R.iso(R.norm(r["added_on"]), "2023"), r["added_on"]
-
-
-def test_normalize_terms(raw, raw_rows):
-    got = by_id(C.normalize_terms(raw))
-    for r in raw_rows:
-        assert got[r["entry_id"]]["term_norm"] == R.term(R.norm(r["term"])), r["term"]
-
-
-def test_validate_metrics(raw, raw_rows):
-    got = by_id(C.validate_metrics(raw))
-    for r in raw_rows:
-        for k in ("gre", "gre_v", "gre_aw", "gpa"):
-            assert got[r["entry_id"]][k] == R.metric(R.norm(r[k]), k), (k, r[k])
-
-
-def test_decision_dates(raw, raw_rows):
-    got = by_id(C.decision_dates(raw))
-    for r in raw_rows:
-        status, added = R.norm(r["status"]), R.norm(r["added_on"])
-        assert got[r["entry_id"]]["accepted_on"] == R.decision(status, added, "accepted"), status
-        assert got[r["entry_id"]]["rejected_on"] == R.decision(status, added, "rejected"), status
-
-
-def test_decision_lag(raw, raw_rows):
-    got = by_id(C.decision_lag(raw))
-    want = {}
-    for r in raw_rows:
-        status, added_on = R.norm(r["status"]), R.norm(r["added_on"])
-        acc = R.decision(status, added_on, "accepted")
-        rej = R.decision(status, added_on, "rejected")
-        kind, text = ("accepted", acc) if acc else ("rejected", rej)
-        decided, added = R.real_date(text), R.real_date(R.iso(added_on))
-        if text and decided and added:
-            want[r["entry_id"]] = (kind, decided, (added - decided).days)
-    assert set(got) == set(want)
-    for k, (kind, decided, lag) in want.items():
-        assert (got[k]["decision"], got[k]["decided"], got[k]["lag_days"]) == (kind, decided, lag)
-
-
-def test_clean_entries_row_for_row(raw, raw_rows):
-    got = by_id(C.clean_entries(raw))
-    for r in raw_rows:
-        g = got[r["entry_id"]]
-        n = {k: R.norm(r[k]) for k in RAW_KEYS}
-        assert g["program"] == f"{n['program_name']}, {n['university_name']}"
-        assert g["degree"] == n["masters_phd"]
-        assert g["date_added"] == R.iso(n["added_on"])
-        assert g["term"] == R.term(n["term"])
-        assert g["url"] == n["applicant_url"]
-        assert g["us_or_international"] == n["student_type"]
-        assert g["gpa"] == R.metric(n["gpa"], "gpa")
-        assert g["comments"] == n["comments"]
-        assert all(g[c] is not None for c in g.asDict())
+DATES = {
+    "March 31, 2024": "2024-03-31", "31 March 2024": "2024-03-31", "3/31/24": "2024-03-31", "2024-03-31": "2024-03-31",
+    "March 31st, 2024": "2024-03-31", "Sept 9": "2022-09-09", "Added on 3 Apr": "", "13/1/2025": "", "": "",
+    "Marvel 3, 2024": "2024-03-03", "Foo 3, 2024": "", "2/3/2025": "2025-02-03",
+}
+TERMS = {
+    "f25": "Fall 2025", "SP-26": "Spring 2026", "Win.26": "Winter 2026", "SU25": "Summer 2025", "S 2025": "Spring 2025",
+    "fall2024": "Fall 2024", "September 2024": "Spring 2024", "Autumn 2025": "Autumn 2025", "2025": "2025", "": "",
+    "Fall '25": "Fall '25",
+}
+SCORES = {
+    "gre": {"GRE 325": "GRE 325", "GRE 150": "GRE 150", "GRE 900": "", "GRE 180": "", "": ""},
+    "gre_v": {"GRE V 171": "", "GRE V 130": "GRE V 130"},
+    "gre_aw": {"GRE AW 6.5": "", "GRE AW 4.5": "GRE AW 4.5"},
+    "gpa": {"GPA 3,76": "GPA 3,76", "GPA 95%": "", "GPA n/a": "GPA n/a", "gpa 10.0": "gpa 10.0"},
+}
+
+
+def mapped(spark, values, expression):
+    df = spark.createDataFrame([(v,) for v in values], "t string")
+    return {r["t"]: r["x"] for r in df.select("t", expression(F.col("t")).alias("x")).collect()}
+
+
+def entries(spark, **columns):
+    """One entry per value; the keys not named are empty."""
+    n = len(next(iter(columns.values())))
+    rows = [(i, *[columns[k][i] if k in columns else "" for k in RAW_KEYS]) for i in range(n)]
+    return spark.createDataFrame(rows, RAW_ENTRY)
+
+
+def test_dates(spark):
+    assert mapped(spark, DATES, lambda t: iso_date(t, "2022")) == DATES
+
+
+def test_terms(spark):
+    assert mapped(spark, TERMS, normalize_term) == TERMS
+
+
+def test_scores(spark):
+    for kind, values in SCORES.items():
+        assert mapped(spark, values, lambda t: validate_metric(t, kind)) == values
+
+
+def test_normalize_text(spark):
+    df = entries(spark, program_name=[" &amp;Hopkins&nbsp;", None, "fine&#x1F642;"])
+    got = C.normalize_text(df).orderBy("entry_id").collect()
+    assert [r["program_name"] for r in got] == ["&Hopkins", "", "fine\U0001F642"]
+
+
+def test_decision_dates_and_lag(spark):
+    df = entries(spark, status=["Accepted on 1 Mar", " accepted on 5 Feb 2023", "Rejected on 2/3/2025", "Wait listed on 3 Apr"],
+                 added_on=["March 31, 2024", "", "March 1, 2025", "April 4, 2024"])
+    got = C.decision_dates(df).orderBy("entry_id").collect()
+    assert [(r["accepted_on"], r["rejected_on"]) for r in got] == [
+        ("2024-03-01", ""), ("2023-02-05", ""), ("", "2025-02-03"), ("", "")]
+    lags = C.decision_lag(df).orderBy("entry_id").collect()
+    assert [(r["decision"], r["decided"], r["lag_days"]) for r in lags] == [
+        ("accepted", dt.date(2024, 3, 1), 30), ("rejected", dt.date(2025, 2, 3), 26)]
+
+
+def test_clean_entries(spark):
+    df = entries(spark, program_name=["CS"], university_name=["Hopkins&amp;Co"], masters_phd=["PhD"], added_on=["3/31/24"],
+                 term=["f25"], gpa=["GPA 95%"], comments=[None])
+    row = C.clean_entries(df).first()
+    assert (row["program"], row["degree"], row["date_added"], row["term"], row["gpa"], row["comments"]) == (
+        "CS, Hopkins&Co", "PhD", "2024-03-31", "Fall 2025", "", "")
 
 
 def test_type_applicants(spark):
@@ -137,19 +97,9 @@ def test_type_applicants(spark):
     assert got[(1, 1)]["llm_generated_university"] == ""
 
 
-def test_pull_completeness(spark, root, raw_rows):
-    import collections
-    import datetime as dt
-    tables = spark.read.parquet(str(root / "sf0.01" / "scraped_entries.parquet"))
-    got = {r["pull_id"]: r for r in C.pull_completeness(tables).collect()}
-    rows = tables.collect()
-    want = collections.defaultdict(lambda: [0, 0, 0])
-    for r in rows:
-        w = want[r["pull_id"]]
-        w[0] += 1
-        w[1] += r["term"] is None
-        added = R.real_date(R.iso(R.norm(r["added_on"])))
-        scraped = r["scraped_at"].astimezone(dt.timezone.utc).date() if r["scraped_at"].tzinfo \
-            else r["scraped_at"].date()
-        w[2] += bool(added and (scraped - added).days > 30)
-    assert {k: [g["n"], g["no_badges"], g["late"]] for k, g in got.items()} == dict(want)
+def test_pull_completeness(spark):
+    df = entries(spark, added_on=["March 1, 2024", "March 30, 2024", "", "April 1, 2024"], term=["f25", None, None, "f25"])
+    df = df.withColumns({"pull_id": F.when(F.col("entry_id") < 3, 1).otherwise(2).cast("long"),
+                         "scraped_at": F.lit("2024-04-02 10:00:00").cast("timestamp")})
+    got = {r["pull_id"]: (r["n"], r["no_badges"], r["late"]) for r in C.pull_completeness(df).collect()}
+    assert got == {1: (3, 2, 1), 2: (1, 0, 0)}

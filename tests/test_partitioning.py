@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from admitlake.plans import extract, load, questions
-from conftest import assert_same_rows
+from row_checks import assert_same_rows
 
 QUERIES = [questions.top_universities, questions.outcome_mix, questions.degree_mix,
            questions.acceptance_rate_by_term, questions.program_popularity,

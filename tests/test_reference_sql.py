@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from admitlake.plans import jobs, load, questions, reference_sql, reference_sql_names
-from conftest import assert_same_rows, duck
+from row_checks import assert_same_rows, duck
 
 FOLDERS = ["sf0.001", "sf0.01", "odd"]
 

@@ -97,3 +97,20 @@ def test_write_jsonl_records_round_trip(spark, root):
     back = jobs.write_jsonl_records(spark, d, tempfile.mkdtemp(prefix="lines-") + "/out")
     good = jobs.earlier_output(spark, d).select(*back.columns)
     assert back.exceptAll(good).count() == 0 and good.exceptAll(back).count() == 0
+
+
+def test_loads_copy_standardized_names(spark, tmp_path):
+    from admitlake.plans import jobs
+
+    # A payload made up for the test that already holds both standardized names.
+    body = '[{"program": "cs, ex u", "llm-generated-program": "Computer Science", "llm-generated-university": "Example U"}]'
+    spark.createDataFrame([(1, body)], "payload_id long, body string").write.parquet(str(tmp_path / "entry_payloads.parquet"))
+    row = jobs.type_applicants(spark, str(tmp_path)).first()
+    assert (row["llm_generated_program"], row["llm_generated_university"]) == ("Computer Science", "Example U")
+
+
+def test_text_nodes_stay_whole():
+    from admitlake.functions.html_rows import table_rows
+
+    page = "<table><tr><td><p>GRE < 300 &amp; fine</p></td></tr></table>"
+    assert table_rows(page)[0]["comment"] == "GRE < 300 & fine"
