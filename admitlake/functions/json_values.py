@@ -1,76 +1,80 @@
-"""JSON text as Spark VARIANT values, read strictly."""
+"""JSON text, read strictly and without loss.
+
+Spark's own parsers limit the size of a value, refuse an object that names a key
+twice, or write numbers anew.  Here a value may be as long as its text, the last of
+repeated keys counts, and a number keeps the digits it was written with.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import json
+from collections.abc import Sequence
+
+import pandas as pd
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def parse_one_value(text: Column) -> Column:
-    """VARIANT of a text holding exactly one JSON value, else null.
+class _Number(str):
+    """A number as it stands in the text."""
+
+
+def _refuse(word: str) -> None:
+    raise ValueError(f"{word} is not JSON")
+
+
+_DECODER = json.JSONDecoder(parse_float=_Number, parse_int=_Number, parse_constant=_refuse)
 
-    ``try_parse_json`` stops after the first value, so the text is parsed
-    inside brackets and must give an array of exactly one element; two values
-    back to back, empty, truncated or non-JSON text all give null.
-    """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    one = F.try_variant_get(wrapped, "$", "array<variant>")
-    return F.when(F.size(one) == 1, F.get(one, 0))
 
+def read_value(text: str | None) -> object:
+    """The value of a text that holds exactly one; ``ValueError`` for any other text."""
+    try:
+        return _DECODER.decode(text or "")
+    except RecursionError as error:
+        raise ValueError("nested too deeply") from error
 
-def kind(v: Column) -> Column:
-    """Top-level kind of a VARIANT: OBJECT, ARRAY, STRING, ... (null for null)."""
-    return F.regexp_extract(F.schema_of_variant(v), r"^([A-Z]+)", 1)
 
+def _json(value: object) -> str:
+    if isinstance(value, _Number):
+        return str(value)
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{_json(k)}:{_json(v)}" for k, v in value.items()) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(_json, value)) + "]"
+    return json.dumps(value, ensure_ascii=False)
 
-def is_object(v: Column) -> Column:
-    return F.coalesce(kind(v) == "OBJECT", F.lit(False))
 
+def as_text(value: object) -> str | None:
+    """A string as it is, null as null, any other value as its JSON text.
+
+    Half of a surrogate pair, which no UTF-8 text can hold, becomes U+FFFD.
+    """
+    if value is None:
+        return None
+    text = str(value) if isinstance(value, str) else _json(value)
+    return text if text.isascii() else text.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
 
-def field_text(v: Column, key: str) -> Column:
-    """Value of ``key`` as text: strings exactly, other values as JSON text,
-    JSON null or an absent key as null."""
-    field = F.try_variant_get(v, f"$['{key}']", "variant")
-    js = F.to_json(field)
-    # A value's JSON text starts with a quote exactly when it is a string;
-    # testing that is far cheaper than describing the value's schema.
-    return (F.when(field.isNull() | F.is_variant_null(field), F.lit(None).cast("string"))
-            .when(js.startswith('"'), F.try_variant_get(field, "$", "string"))
-            .otherwise(js))
 
+def object_fields(text: Column, keys: Sequence[tuple[str, str]]) -> Column:
+    """Struct of one text per (name, JSON key) pair, and ``is_object``: whether the
+    text is exactly one JSON object.  If it is not, the texts are null."""
+    names = [name for name, _ in keys]
 
-def object_columns(v: Column, keys: list[tuple[str, str]]) -> list[Column]:
-    """One text column per (column name, JSON key) pair."""
-    return [field_text(v, key).alias(col) for col, key in keys]
+    def fields(texts: pd.Series) -> pd.DataFrame:
+        rows = []
+        for one in texts:
+            try:
+                value = read_value(one)
+            except ValueError:
+                value = None
+            found = isinstance(value, dict)
+            rows.append((found, *[as_text(value.get(key)) if found else None for _, key in keys]))
+        return pd.DataFrame(rows, columns=["is_object", *names])
+
+    return F.pandas_udf(fields, "is_object boolean, " + ", ".join(f"`{name}` string" for name in names))(text)
 
 
 def to_json_object(keys: list[tuple[str, str]]) -> Column:
     """JSON object text of the columns, under their JSON keys, nulls written."""
     st = F.struct(*[F.col(col).alias(key) for col, key in keys])
     return F.to_json(st, {"ignoreNullFields": "false"})
-
-
-def select_object_fields(df: DataFrame, v_col: str, keys: list[tuple[str, str]],
-                         keep: list) -> DataFrame:
-    """``keep`` columns plus one text column per (column name, JSON key) of
-    the object in ``v_col``, computed in staged projections.
-
-    Each field is looked up once into its own column, its JSON text computed
-    once, and only then turned into text; a single projection holding every
-    step for every key would repeat the look-ups and grow past the size that
-    code generation compiles.
-    """
-    names = [c if isinstance(c, str) else None for c in keep]
-    kept = [F.col(n) if n else c for n, c in zip(names, keep)]
-    out_names = [n for n in names if n] + [c for c, _ in keys]
-    fields = df.select(*kept, *[F.try_variant_get(F.col(v_col), f"$['{key}']", "variant")
-                                .alias(f"__f_{col}") for col, key in keys])
-    fields = fields.select("*", *[F.to_json(F.col(f"__f_{col}")).alias(f"__j_{col}")
-                                  for col, _ in keys])
-    texts = []
-    for col, _ in keys:
-        f, j = F.col(f"__f_{col}"), F.col(f"__j_{col}")
-        texts.append(F.when(f.isNull() | F.is_variant_null(f), F.lit(None).cast("string"))
-                     .when(j.startswith('"'), F.try_variant_get(f, "$", "string"))
-                     .otherwise(j).alias(col))
-    return fields.select(*[F.col(n) for n in out_names[:len(out_names) - len(keys)]], *texts)

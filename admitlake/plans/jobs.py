@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from admitlake.functions.frames import spread
 from admitlake.operators import cleaning as C
 from admitlake.schemas import CLEAN_KEYS, ENRICHED_KEYS, RAW_KEYS
-from admitlake.session import fresh_dir, table_path
+from admitlake.session import fresh_dir, shared_dir, table_path
 from admitlake.sources import json_records as JR
 from admitlake.sources.tables import append_table as _append
 from admitlake.sources.tables import materialize
@@ -103,7 +103,9 @@ def type_applicants(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_json_records(spark: SparkSession, tables_dir: str,
                       quarantine_to: str | None = None) -> DataFrame:
     """Records of stored payloads; payloads without records are quarantined."""
-    records, quarantine = JR.read_json_records(read(spark, tables_dir, "entry_payloads"))
+    shared_dir(spark)
+    parsed = JR.parse_payloads(read(spark, tables_dir, "entry_payloads")).checkpoint()
+    records, quarantine = JR.split_payloads(parsed)
     quarantine.write.mode("append").parquet(quarantine_to or fresh_dir(spark, "quarantine/payloads"))
     return records
 
@@ -111,7 +113,9 @@ def read_json_records(spark: SparkSession, tables_dir: str,
 def read_jsonl_records(spark: SparkSession, tables_dir: str,
                        quarantine_to: str | None = None) -> DataFrame:
     """Good lines of earlier output; bad lines are quarantined."""
-    records, bad = JR.read_jsonl_records(read(spark, tables_dir, "output_lines"))
+    shared_dir(spark)
+    parsed = JR.parse_lines(read(spark, tables_dir, "output_lines")).checkpoint()
+    records, bad = JR.split_lines(parsed)
     bad.write.mode("append").parquet(quarantine_to or fresh_dir(spark, "quarantine/lines"))
     return records
 

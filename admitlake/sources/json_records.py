@@ -14,18 +14,74 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from admitlake.functions import json_values as J
 from admitlake.functions.frames import keep_where
+from admitlake.functions.text import strip_ws
 from admitlake.schemas import CLEAN_KEYS, ENRICHED_KEYS
 from admitlake.sources.tables import _fs_path
 
 # Largest number of objects written into one JSON array file.
 ARRAY_CHUNK_ROWS = 20000
+# Records handed to Spark at a time.
+BATCH_ROWS = 10000
+
+
+def _records(body: str | None) -> tuple[list[tuple[int, dict]], str | None]:
+    """The objects of a payload with their positions, or why there are none."""
+    try:
+        value = J.read_value(body)
+    except ValueError:
+        return [], "not one JSON value"
+    items = value.get("rows") if isinstance(value, dict) else value
+    if not isinstance(items, list):
+        return [], "not an array or rows envelope"
+    found = [(i, item) for i, item in enumerate(items) if isinstance(item, dict)]
+    return found, None if found else "no object elements" if items else "empty array"
+
+
+def parse_payloads(payloads: DataFrame, id_col: str = "payload_id", body_col: str = "body",
+                   keys: list[tuple[str, str]] = CLEAN_KEYS) -> DataFrame:
+    """One row per record, and one with a ``reason`` per payload without records.
+
+    Columns: ``payload_id``, ``position``, ``reason`` and one text per key.  A body is
+    read whole, whatever its length, and its records leave in bounded batches.
+    """
+    names = ["payload_id", "position", "reason", *[col for col, _ in keys]]
+    types = [pa.int64(), pa.int32()] + [pa.string()] * (len(names) - 2)
+
+    def batch(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows: list[tuple] = []
+        for received in batches:
+            for payload_id, body in zip(*received.columns):
+                found, reason = _records(body.as_py())
+                if reason:
+                    rows.append((payload_id.as_py(), None, reason, *[None] * len(keys)))
+                for position, item in found:
+                    rows.append((payload_id.as_py(), position, None, *[J.as_text(item.get(key)) for _, key in keys]))
+                    if len(rows) >= BATCH_ROWS:
+                        yield batch(rows)
+                        rows = []
+        if rows:
+            yield batch(rows)
+
+    schema = "payload_id long, position int, " + ", ".join(f"`{name}` string" for name in names[2:])
+    return payloads.select(F.col(id_col).cast("long"), F.col(body_col)).mapInArrow(parse, schema)
+
+
+def split_payloads(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The records of ``parse_payloads``, and its payloads without any."""
+    return (parsed.where("reason is null").drop("reason"),
+            parsed.where("reason is not null").select("payload_id", "reason"))
 
 
 def read_json_records(payloads: DataFrame, id_col: str = "payload_id",
@@ -38,26 +94,25 @@ def read_json_records(payloads: DataFrame, id_col: str = "payload_id",
     is its index in the array).  Returns ``(records, quarantine)`` where the
     quarantine has ``payload_id`` and ``reason``.
     """
-    v = J.parse_one_value(F.col(body_col))
-    parsed = payloads.select(F.col(id_col).alias("payload_id"), v.alias("v"))
-    top = J.kind(F.col("v"))
-    arr = (F.when(top == "ARRAY", F.try_variant_get("v", "$", "array<variant>"))
-           .when(top == "OBJECT", F.try_variant_get("v", "$.rows", "array<variant>")))
-    shaped = parsed.select("payload_id", top.alias("top"), arr.alias("arr"))
-    shaped = shaped.withColumn("n_obj", F.size(F.filter("arr", lambda e: J.is_object(e))))
-
-    elements = (keep_where(shaped, F.col("n_obj") > 0)
-                .select("payload_id", F.posexplode("arr").alias("position", "e"))
-                .filter(J.is_object(F.col("e")))
-                .select("payload_id", F.col("position").cast("int"), "e"))
-    records = J.select_object_fields(elements, "e", keys, ["payload_id", "position"])
-    reason = (F.when(F.col("top").isNull() | (F.col("top") == ""), "not one JSON value")
-              .when(F.col("arr").isNull(), "not an array or rows envelope")
-              .when(F.size("arr") == 0, "empty array")
-              .otherwise("no object elements"))
-    quarantine = shaped.filter(F.coalesce(F.col("n_obj"), F.lit(0)) == 0).select(
-        "payload_id", reason.alias("reason"))
-    return records, quarantine
+    return split_payloads(parse_payloads(payloads, id_col, body_col, keys))
+
+
+def parse_lines(lines: DataFrame, keys: list[tuple[str, str]] = ENRICHED_KEYS) -> DataFrame:
+    """The non-blank lines of JSON-lines output: ``line_id``, ``run_id``, ``line_no``,
+    ``line`` (null if good) and ``fields``, the object's texts."""
+    stripped = strip_ws(F.col("line"))
+    return (lines.where(stripped != "")
+            .select("line_id", "run_id", F.col("line_no").cast("int").alias("line_no"), "line",
+                    J.object_fields(stripped, keys).alias("fields"))
+            .withColumn("line", F.when(~F.col("fields.is_object"), F.col("line"))))
+
+
+def split_lines(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The records of ``parse_lines``, and its bad lines."""
+    # Generator-based filters keep each line parsed once (a plain filter
+    # would be pushed below the parse and repeat it).
+    good = keep_where(parsed, F.col("fields.is_object")).select("line_id", "run_id", "line_no", "fields.*")
+    return good.drop("is_object"), keep_where(parsed, ~F.col("fields.is_object")).select("line_id", "line")
 
 
 def read_jsonl_records(lines: DataFrame,
@@ -68,20 +123,7 @@ def read_jsonl_records(lines: DataFrame,
     one JSON object.  Returns ``(records, bad)``; ``bad`` has ``line_id`` and
     the raw ``line``.
     """
-    from admitlake.functions.text import strip_ws
-
-    stripped = strip_ws(F.col("line"))
-    parsed = lines.select("line_id", "run_id", F.col("line_no").cast("int").alias("line_no"),
-                          "line", (stripped != "").alias("nonblank"),
-                          J.parse_one_value(stripped).alias("v"))
-    # Generator-based filters keep each line parsed once (a plain filter
-    # would be pushed below the parse and repeat it).
-    parsed = parsed.withColumn("good", J.is_object(F.col("v")))
-    nonblank = keep_where(parsed, F.col("nonblank"))
-    objects = keep_where(nonblank, F.col("good")).select("line_id", "run_id", "line_no", "v")
-    records = J.select_object_fields(objects, "v", keys, ["line_id", "run_id", "line_no"])
-    bad = keep_where(nonblank, ~F.col("good")).select("line_id", "line")
-    return records, bad
+    return split_lines(parse_lines(lines, keys))
 
 
 # --------------------------------------------------------------------------

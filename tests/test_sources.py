@@ -7,6 +7,7 @@ import json
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from admitlake.plans import jobs
 from admitlake.schemas import CLEAN_KEYS, ENRICHED_KEYS
@@ -114,3 +115,27 @@ def test_text_nodes_stay_whole():
 
     page = "<table><tr><td><p>GRE < 300 &amp; fine</p></td></tr></table>"
     assert table_rows(page)[0]["comment"] == "GRE < 300 & fine"
+
+
+def test_payload_numbers_and_repeated_keys(spark):
+    # Payloads made up for the test: numbers in unusual writing, a key named twice, half a surrogate pair.
+    bodies = [
+        '[{"gre": 4.0, "gpa": 1, "GPA": 1e3, "gre_v": 12345678901234567890123456789012345678901234567, "comments": [1.50, {"a": true}]}]',
+        '{"rows": [{"term": "F24", "term": "F25"}, {"term": "S25"}, 7]}',
+        '[{"comments": "\\ud83d"}]', '[{"gre": NaN}]', "[" * 100_000, None,
+    ]
+    payloads = spark.createDataFrame(list(enumerate(bodies)), "payload_id long, body string")
+    records, quarantine = JR.read_json_records(payloads)
+    first, second, third, half = records.orderBy("payload_id", "position").collect()
+    assert (first["gre"], first["gpa"], first["gre_v"]) == ("4.0", "1e3", "12345678901234567890123456789012345678901234567")
+    assert first["comments"] == '[1.50,{"a":true}]'
+    assert (second["term"], third["term"], half["comments"]) == ("F25", "S25", "\ufffd")
+    assert {r["payload_id"]: r["reason"] for r in quarantine.collect()} == dict.fromkeys((3, 4, 5), "not one JSON value")
+
+
+def test_values_above_128_mb_are_read_whole():
+    from admitlake.functions.json_values import read_value
+
+    # A payload made up for the test: 140 records with a note of a million letters each.
+    record = '{"program": "p", "note": "' + "x" * 1_000_000 + '"}'
+    assert len(read_value("[" + ",".join([record] * 140) + "]")) == 140
