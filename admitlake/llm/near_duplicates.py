@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from admitlake.functions.frames import broadcast_if_small
@@ -100,6 +100,12 @@ def _features(chunk: pa.Table, answer: pa.Table, size: int, percent: int, layout
     ], names=["doc_id", "n_shingles", "set_a", "set_b", "shared", "halves"])
 
 
+def _may_link(n_a: str, c_a: str, n_b: str, c_b: str, percent: int) -> Column:
+    """Whether sets of ``n`` shingles, ``c`` of them shared with any others, could be similar enough."""
+    most = F.least(c_a, c_b)
+    return 100 * most >= percent * (F.col(n_a) + F.col(n_b) - most)
+
+
 def _confirmed(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose full sets are similar enough.
 
@@ -109,9 +115,8 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """
     side = lambda x, *more: nodes.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"), *more)
     size = lambda x: F.col("c").alias(f"c_{x}")
-    most = F.least("c_a", "c_b")
     pairs = (pairs.join(side("a", size("a")), "a").join(side("b", size("b")), "b")
-             .where(100 * most >= percent * (F.col("n_a") + F.col("n_b") - most)).select("a", "b").checkpoint())
+             .where(_may_link("n_a", "c_a", "n_b", "c_b", percent)).select("a", "b").checkpoint())
     # Only the sets of these pairs are moved, unless the pairs are too many to tell everyone.
     ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
     nodes = nodes.join(broadcast_if_small(ids, BROADCAST_IDS), "id", "left_semi")
@@ -158,20 +163,20 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = S
 
 def _link(nodes: DataFrame, percent: int) -> DataFrame:
     """Components of the linked nodes: ``node`` and ``component``."""
+    tables = (nodes.select("id", F.col("n").cast("int").alias("n"), "c", "halves",
+                           F.posexplode(F.slice("halves", 1, HALF_KEYS)).alias("i", "x"))
+              .select("id", "n", "c", "i", "x", F.posexplode(F.slice("halves", HALF_KEYS + 1, HALF_KEYS)).alias("j", "y"))
+              .select(F.xxhash64("i", "x", "j", "y").alias("bucket"), "n", "c", "id"))
     # The share of a set that others hold tells how central a document is.
-    left = nodes.select("id", (F.col("c") / F.col("n")).cast("float").alias("central"), "halves",
-                        F.posexplode(F.slice("halves", 1, HALF_KEYS)).alias("i", "x"))
-    tables = (left.select("id", "central", "i", "x",
-                          F.posexplode(F.slice("halves", HALF_KEYS + 1, HALF_KEYS)).alias("j", "y"))
-              .select(F.xxhash64("i", "x", "j", "y").alias("bucket"), "central", "id"))
+    central = F.struct(F.col("c") / F.col("n"), "id")
     # Similar documents meet in many tables: of buckets with the same members, one is enough.
-    members = (tables.groupBy("bucket").agg(F.max(F.struct("central", "id")).alias("hub"), F.count("*").alias("members"),
+    members = (tables.groupBy("bucket").agg(F.max(central).alias("hub"), F.count("*").alias("members"),
                                             F.bit_xor(F.xxhash64("id")).alias("mark"))
                .where("members > 1").groupBy("members", "mark", F.col("hub.id").alias("hub"))
                .agg(F.min("bucket").alias("bucket")).select("bucket", "hub"))
     buckets = tables.join(members, "bucket").checkpoint()
 
-    pairs, tried, edges = buckets.where("id != hub"), None, None
+    pairs, tried, edges, compared = buckets.where("id != hub"), None, None, None
     while True:
         pairs = pairs.select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
         if tried is not None:
@@ -183,16 +188,20 @@ def _link(nodes: DataFrame, percent: int) -> DataFrame:
         tried = pairs if tried is None else tried.union(pairs)
         edges = found if edges is None else edges.union(found)
         labels = connected_components(edges)
-        # In each bucket, the most central document among those apart from the hub is
-        # the next to be compared with all that are apart from it.
+        # In each bucket, the most central document among those apart from the first hub
+        # that has not been a hub yet is compared with all that are apart from it.
         of = lambda x: labels.select(F.col("node").alias(x), F.col("component").alias(f"{x}_label"))
         apart = (buckets.join(of("id"), "id", "left").join(of("hub"), "hub", "left")
-                 .select("bucket", "central", "id", F.coalesce("id_label", "id").alias("own"),
+                 .select("bucket", "id", "n", "c", F.coalesce("id_label", "id").alias("own"),
                          F.coalesce("hub_label", "hub").alias("main")))
-        following = (apart.where("own != main").groupBy("bucket")
-                     .agg(F.max(F.struct("central", "id", "own")).alias("next"))
+        waiting = apart.where("own != main")
+        if compared is not None:
+            waiting = waiting.join(compared, ["bucket", "id"], "left_anti")
+        following = (waiting.groupBy("bucket")
+                     .agg(F.max_by(F.struct("id", "own", "n", "c"), central).alias("next"))
                      .select("bucket", F.col("next.id").alias("hub"), F.col("next.own").alias("hub_own"),
-                             F.col("next.central").alias("hub_central")))
-        # An intersection is at most the shared part of either set, whatever their sizes.
-        most = 1 / F.col("central") + 1 / F.col("hub_central") - 1
-        pairs = apart.join(following, "bucket").where((F.col("own") != F.col("hub_own")) & (percent * most <= 100.001))
+                             F.col("next.n").alias("hub_n"), F.col("next.c").alias("hub_c")).checkpoint())
+        hubs = following.select("bucket", F.col("hub").alias("id"))
+        compared = hubs if compared is None else compared.union(hubs)
+        pairs = apart.join(following, "bucket").where(
+            (F.col("own") != F.col("hub_own")) & _may_link("n", "c", "hub_n", "hub_c", percent))
