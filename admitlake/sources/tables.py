@@ -12,6 +12,7 @@ import contextlib
 import time
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,25 +63,40 @@ def scan_table(spark: SparkSession, path: str) -> DataFrame:
     return conform(spark.read.schema(APPLICANTS).parquet(path))
 
 
+def _lock_owner(fs, lock) -> str | None:
+    """The owner named in a lock file; None if it is gone or not yet written."""
+    try:
+        content = fs.open(lock)
+    except Py4JJavaError:
+        return None
+    try:
+        return content.readUTF() if content.available() else None
+    finally:
+        content.close()
+
+
 @contextlib.contextmanager
-def writer_lock(spark: SparkSession, table: str, wait_s: float = 600.0):
+def writer_lock(spark: SparkSession, table: str, wait_s: float = 600.0, owner: str | None = None):
     """Hold the table's lock file for the duration of a write.
 
-    The lock is a file next to the table; it is created atomically and only
-    the holder that created it removes it.
+    The lock is a file next to the table that names its owner.  A job that never
+    runs twice at a time, such as a stream with its checkpoint, passes an ``owner``
+    of its own: if it was stopped while it held the lock, it takes it up again.
+    Others wait until the holder removes it.
     """
     fs, lock = _fs_path(spark, table.rstrip("/") + ".lock")
-    token = uuid.uuid4().hex
     deadline = time.monotonic() + wait_s
     while not fs.createNewFile(lock):
+        if owner is not None and _lock_owner(fs, lock) == owner:
+            break
         if time.monotonic() > deadline:
             raise TimeoutError(f"table {table} is locked by another writer")
         time.sleep(0.5)
     out = fs.create(lock, True)
-    out.write(bytearray(token.encode()))
+    out.writeUTF(owner or uuid.uuid4().hex)
     out.close()
     try:
-        yield token
+        yield
     finally:
         fs.delete(lock, False)
 

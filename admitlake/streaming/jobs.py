@@ -188,7 +188,7 @@ def stream_refresh(spark: SparkSession, source: str, page_schema, table: TableRe
     base = TableRef(table.write_path + "_none", table.read_only)
 
     def write(df: DataFrame, batch_id: int) -> None:
-        with writer_lock(spark, table.write_path):
+        with writer_lock(spark, table.write_path, owner=checkpoint):
             if _logged(spark, log, batch_id):
                 return
             # The batch's rows are staged in a folder of its own, so a replay

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from admitlake.operators import analytics as A
@@ -12,6 +13,7 @@ from admitlake.operators import names as N
 from admitlake.plans import extract, load, standardize
 from admitlake.plans.jobs import payload_records
 from admitlake.schemas import APPLICANTS
+from admitlake.sources.tables import writer_lock
 from admitlake.streaming import jobs as SJ
 
 
@@ -65,6 +67,20 @@ def test_stream_refresh_equals_one_refresh(spark, root):
     assert rerun.count() == streamed.count()
 
 
+def test_stream_refresh_goes_on_after_a_stop_inside_a_batch(spark, root):
+    tables = str(root / "sf0.001")
+    work = tempfile.mkdtemp(prefix="stopped-")
+    left = writer_lock(spark, f"{work}/table", owner=f"{work}/checkpoint")
+    left.__enter__()        # never left, as by a driver that was killed
+    with pytest.raises(TimeoutError), writer_lock(spark, f"{work}/table", wait_s=0, owner="another"):
+        pass
+    rows = load.stream_refresh_applicants(spark, tables, work)
+    once = load.refresh_applicants(spark, tables, tempfile.mkdtemp(prefix="refresh-") + "/t")
+    assert once.count() > 0 and same(rows.drop("p_id"), once.drop("p_id"))
+    with writer_lock(spark, f"{work}/table", wait_s=0):
+        pass                # the stream has freed the lock
+
+
 def test_stream_refresh_keeps_the_budget_across_batches(spark, root):
     tables = str(root / "sf0.01")
     pages = spark.read.parquet(f"{tables}/listing_pages.parquet")
