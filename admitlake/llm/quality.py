@@ -1,6 +1,6 @@
-"""Quality rules: repetition inside a document, and lines that fill a whole host.
+"""Quality rules: repetition inside a document, and lines that recur all over a host.
 
-Menus, notices and footers stand on a large part of a host's documents.  Lines are
+Menus, notices and footers stand on many of a host's documents.  Lines are
 normalised and hashed, and the distinct texts that hold each are counted per host.
 Lines above the limits are removed, and a document that they made up is rejected.
 """
@@ -10,16 +10,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from admitlake.llm.text import _WHITE, words
+from admitlake.functions.frames import broadcast_if_small
+from admitlake.llm.text import _WHITE, GAP, WORD, words
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 REPEAT_WINDOW = 8
 SYMBOLS = "#*$%&|<>"
-#: A line is a host's own if at least so many, and such a share, of its texts hold it.
+#: A line is a host's own if at least so many of its texts hold it, however many there are.
 LINE_TEXTS = 10
+#: A line of fewer characters, normalised, may end many sentences by chance.  It has
+#: to stand on such a share of the host's texts as well.
+LINE_CHARS = 25
 LINE_SHARE = 0.2
-#: Up to this many such lines (two long values each) are sent to every executor.
+#: Up to this many rows with such lines are sent to every executor.
 BROADCAST_LINES = 1_000_000
 
 
@@ -28,9 +32,10 @@ def _lines(text: Column) -> Column:
     return F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda x: F.btrim(x, F.lit(_WHITE)) != "")
 
 
-def _line_hash(line: Column) -> Column:
-    """Equal for lines that differ in case, digits or white space only."""
-    return F.xxhash64(F.regexp_replace(F.lower(F.btrim(line, F.lit(_WHITE))), r"[\x20\x09-\x0D]+|\d+", "0"))
+def _line_hashes(lines: Column) -> Column:
+    """Equal for lines that differ in case, digits or white space only; odd for long lines, null for blank ones."""
+    plain = F.transform(lines, lambda x: F.regexp_replace(F.lower(F.btrim(x, F.lit(_WHITE))), r"[\x20\x09-\x0D]+|\d+", "0"))
+    return F.transform(plain, lambda x: F.when(x != "", F.shiftleft(F.xxhash64(x), 1) + (F.length(x) >= LINE_CHARS).cast("long")))
 
 
 def with_repeated_words(df: DataFrame, found: str, out: str, size: int = REPEAT_WINDOW) -> DataFrame:
@@ -53,19 +58,24 @@ def with_repeated_words(df: DataFrame, found: str, out: str, size: int = REPEAT_
 
 
 def host_lines(docs: DataFrame, host: str = "source") -> DataFrame:
-    """Per host (``host``, hashed), the hashes of the lines above the limits (``lines``).
+    """Where each text has lines above the limits, if it has any.
 
-    Copies of a text count once.  A line is on a fifth of a host's texts or more, so a
-    host has at most five times as many of them as its texts have lines on average.
+    Returns ``host`` and ``copy`` (hashes of the host and the text) and ``common`` (the
+    lines' places from 0), one row for all copies of a text in a host.  Copies count once.
     """
     texts = docs.select(F.xxhash64(host).alias("host"), F.xxhash64("text").alias("copy"),
-                        F.array_distinct(F.transform(_lines(F.col("text")), _line_hash)).alias("lines"))
+                        _line_hashes(F.split(F.coalesce("text", F.lit("")), "\n")).alias("lines")).checkpoint()
     # A null line stands for the text itself, so that one pass counts lines and texts.
-    held = texts.select("host", "copy", F.explode(F.concat("lines", F.array(F.lit(None).cast("long")))).alias("line")).distinct()
+    held = texts.select("host", "copy", F.explode(F.concat(
+        F.array_distinct(F.filter("lines", lambda x: x.isNotNull())), F.array(F.lit(None).cast("long")))).alias("line")).distinct()
     counts = held.groupBy("host", "line").count().where(F.col("count") >= LINE_TEXTS)
     every = counts.where("line is null").select("host", F.col("count").alias("texts"))
-    return (counts.where("line is not null").join(every, "host").where(F.col("count") >= LINE_SHARE * F.col("texts"))
-            .select("host", "line"))
+    long = F.col("line").bitwiseAND(F.lit(1)) == 1
+    frequent = (counts.where("line is not null").join(every, "host")
+                .where(long | (F.col("count") >= LINE_SHARE * F.col("texts"))).select("host", "line").checkpoint())
+    return (texts.select("host", "copy", F.posexplode("lines").alias("at", "line"))
+            .join(broadcast_if_small(frequent, BROADCAST_LINES), ["host", "line"], "left_semi")
+            .groupBy("host", "copy").agg(F.collect_set("at").alias("common")))
 
 
 def apply_rules(docs: DataFrame, host: str = "source") -> DataFrame:
@@ -79,22 +89,20 @@ def apply_rules(docs: DataFrame, host: str = "source") -> DataFrame:
     repeated ones.  A null text has no words and fails.  Null is a host like others.
     Each of several equal rows is judged alike.  An empty table gives an empty one.
     """
-    frequent = host_lines(docs, host).checkpoint()
-    lists = frequent.groupBy("host").agg(F.collect_list("line").alias("__common")).withColumnRenamed("host", "__host")
-    if frequent.count() <= BROADCAST_LINES:
-        lists = F.broadcast(lists)      # beyond, rows are joined by host, large hosts split
+    lists = broadcast_if_small(host_lines(docs, host).toDF("__host", "__copy", "__common").checkpoint(), BROADCAST_LINES)
     text = F.coalesce("text", F.lit(""))
-    common = F.coalesce("__common", F.array().cast("array<long>"))
-    own = lambda line: ~F.array_contains("__common", _line_hash(line))
+    common = F.coalesce("__common", F.array().cast("array<int>"))
+    own = lambda line, at: ~F.array_contains("__common", at)
     rest = F.when(F.size(common) == 0, F.col("text")).otherwise(F.array_join(F.filter(F.split(text, "\n"), own), "\n"))
-    judged = (docs.drop("quality").withColumn("__key", F.xxhash64(host)).join(lists, F.col("__key") == F.col("__host"), "left")
+    judged = (docs.drop("quality").withColumns({"__key": F.xxhash64(host), "__text": F.xxhash64("text")})
+              .join(lists, (F.col("__key") == F.col("__host")) & (F.col("__text") == F.col("__copy")), "left")
               .withColumns({"__words": words(F.col("text")), "__lines": _lines(F.col("text")), "__rest": rest}))
     length = lambda chars: F.length(F.translate(text, chars, "")).cast("long")
     judged = with_repeated_words(judged, "__words", "__repeat").withColumns({
         "__n": F.size("__words").cast("long"), "__left": F.size(F.split("__rest", "\n"))})
     failed = (F.col("__n") < MIN_WORDS) | (100 * F.col("__repeat") > MAX_REPEAT_PERCENT * F.col("__n"))
     removed = F.size(F.split(text, "\n")) - F.coalesce("__left", F.lit(1))
-    depleted = (removed > 0) & (F.size(words(F.col("__rest"))) < MIN_WORDS)
+    depleted = (removed > 0) & ~F.rlike(F.coalesce("__rest", F.lit("")), F.lit(f"^(?:{GAP})?+(?:{WORD}+{GAP}+){{{MIN_WORDS - 1}}}{WORD}"))
     # Emitted by a generator, the verdict is computed once: filters on it stay above,
     # instead of being copied, with all that they are made of, below.
     verdict = F.explode(F.array(F.struct(
