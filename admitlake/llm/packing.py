@@ -30,6 +30,8 @@ PIECE_TOKENS = 512
 #: Windows that one group of pieces is expected to fill.
 GROUP_WINDOWS = 64
 END_OF_TEXT = 1
+#: Text that the vocabulary holds as one token, never split.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 
 #: How the vocabulary's training split text before merging bytes.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -44,7 +46,7 @@ def _encoding(ranks: str):
 
     with open(ranks, "rb") as lines:
         table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe", pat_str=_SPLIT, mergeable_ranks=table, special_tokens={})
+    return tiktoken.Encoding("byte_bpe", pat_str=_SPLIT, mergeable_ranks=table, special_tokens=SPECIAL_TOKENS)
 
 
 def _cuts(tokens: int, sequence: int, piece: int) -> list[int]:
@@ -59,7 +61,7 @@ def tokenised_pieces(docs: DataFrame, ranks: str, sequence: int = SEQUENCE_TOKEN
                      piece: int = PIECE_TOKENS) -> DataFrame:
     """Pieces of all documents with the checksum of their ids."""
     def tokenise(batches):
-        encode = _encoding(ranks).encode_ordinary
+        encode = functools.partial(_encoding(ranks).encode, allowed_special="all")
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
