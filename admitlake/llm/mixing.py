@@ -51,18 +51,18 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = SOURCE_WEIGHTS,
 
 
 def mix_sources(docs: DataFrame, size: Column, weights: Sequence[float] = SOURCE_WEIGHTS,
-                share: float = MIX_SHARE, passes: int = PASSES) -> DataFrame:
+                share: float = MIX_SHARE, passes: int = PASSES, shuffle_by: str = "doc_id") -> DataFrame:
     """Decide how often each document is taken into the mix, and when.
 
-    ``docs`` needs ``doc_id`` and ``source``; ``size`` gives a document's tokens (null
+    ``docs`` needs ``doc_id`` (unique) and ``source``; ``size`` gives a document's tokens (null
     counts as 0).  Returns one row per input row: ``doc_id``, ``source``, ``size``,
     ``source_size``, ``target``, ``times`` (passes that take it) and ``finish`` (its
     virtual finish time in the first pass; later ones follow at ``source_size / target``
-    each).  The shuffle depends on ``doc_id`` alone, so reruns agree.  Documents without
+    each).  The shuffle depends on the long column ``shuffle_by`` alone, so reruns agree.  Documents without
     tokens are never taken; null is a source of its own; an empty table gives an empty mix.
     """
     sizes = docs.select("doc_id", "source", F.coalesce(size, F.lit(0)).cast("long").alias("size"),
-                        F.xxhash64("doc_id", F.lit("mix")).alias("shuffled"))
+                        F.xxhash64(shuffle_by, F.lit("mix")).alias("shuffled"))
     queues = prefix_sum(sizes, ["source", "shuffled", "doc_id"], F.col("size"), "before").checkpoint()
     targets = source_targets(queues, weights, share, passes)
     starts = queues.groupBy("source").agg(F.min("before").alias("queue_start"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from admitlake.llm import copies, mixing, near_duplicates, packing, quality
@@ -25,31 +25,62 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -
     return kept.select(*docs.columns)
 
 
-def _without_copies(docs: DataFrame, judged: DataFrame) -> DataFrame:
-    """``docs`` without those judged as copies; rows without an id stay."""
-    return docs.join(judged.where("not kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+def _with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Add ``__row``, a number that no two rows share, as ids may be null or repeated.
+
+    It is made of a row's file and place there, so each pass over ``docs`` finds the
+    same.  Rows that do not come straight from Parquet files are written to some first.
+    """
+    if docs._jdf.queryExecution().analyzed().nodeName() != "LogicalRelation":
+        path = fresh_dir(spark, "pipeline-rows")
+        docs.write.parquet(path)
+        docs = spark.read.parquet(path)
+    place = docs.select("*", F.col("_metadata.file_path").alias("__file"), F.col("_metadata.row_index").alias("__at"))
+    # One row per file, so the window is small.
+    files = place.select("__file").distinct().withColumn("__number", F.row_number().over(Window.orderBy("__file"))).checkpoint()
+    return (place.join(F.broadcast(files), "__file")
+            .select(*docs.columns, (F.shiftleft(F.col("__number").cast("long"), 33) + F.col("__at")).alias("__row")))
+
+
+def _without_copies(rows: DataFrame, judged: DataFrame, group: str, largest: bool) -> DataFrame:
+    """``rows`` with one of each ``group``, that of the largest or smallest id; null ids come last."""
+    groups = judged.select(F.col("doc_id").alias("__row"), F.col(group).alias("__group"))
+    known = groups.join(rows.select("__row", "doc_id"), "__row").checkpoint()
+    best = (F.max(F.struct("doc_id", "__row")) if largest else
+            F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__row")))
+    stay = known.groupBy("__group").agg(best.alias("best")).select("best.__row")
+    return rows.join(known.join(stay, "__row", "left_anti").select("__row"), "__row", "left_anti").drop("__row")
+
+
+def _by_row(rows: DataFrame) -> DataFrame:
+    """``rows`` with their keys in place of their ids."""
+    return rows.withColumn("doc_id", F.col("__row"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
     shared_dir(spark)
-    return _without_copies(docs, copies.exact_copies(docs))
+    rows = _with_row_keys(spark, docs)
+    return _without_copies(rows, copies.exact_copies(_by_row(rows)), "keep_id", largest=True).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
     shared_dir(spark)
-    return _without_copies(docs, near_duplicates.near_duplicates(docs))
+    rows = _with_row_keys(spark, docs)
+    return _without_copies(rows, near_duplicates.near_duplicates(_by_row(rows)), "component_id", largest=False).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The mix in its order; a document comes as often as the mix takes it."""
     shared_dir(spark)
-    plan = mixing.mix_sources(docs, word_count(F.col("text"))).where("times > 0").select(
-        "doc_id", F.posexplode(F.transform(F.sequence(F.lit(0), F.col("times") - 1),
+    rows = _with_row_keys(spark, docs)
+    shuffled = _by_row(rows.withColumn("__id", F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))))
+    plan = mixing.mix_sources(shuffled, word_count(F.col("text")), shuffle_by="__id").where("times > 0").select(
+        F.col("doc_id").alias("__row"), F.posexplode(F.transform(F.sequence(F.lit(0), F.col("times") - 1),
                                            lambda i: F.col("finish") + i * F.col("source_size") / F.col("target")))
         .alias("__turn", "__finish"))
-    return docs.join(plan, "doc_id").orderBy("__finish", "doc_id").select(*docs.columns)
+    return rows.join(plan, "__row").orderBy("__finish", "doc_id", "__row").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
