@@ -3,7 +3,8 @@
 Known shapes are found by pattern.  Every other long run of letters and digits is
 tested for randomness under the encoding that its characters suggest: an even use
 of the alphabet (chi-squared), no excess or lack of runs above and below the
-alphabet's middle, and no correlation between neighbours.  Strings that a test
+alphabet's middle, no correlation between neighbours, and no preference for the
+letters that are common in writing, which tells long words.  Strings that a test
 rejects are names, words or numbers.  With millions of strings, some real secrets
 would be rejected by chance; the Benjamini-Hochberg procedure, applied apart for
 each range of lengths, holds their share among the rejected below ``FALSE_SHARE``.
@@ -22,18 +23,24 @@ ACCESS = ("AKIA", "[A-Z0-9]+", 20)
 HEX = ("", "[0-9a-f]+", 24)
 KINDS = ("assign", "access", "hex", "random")
 
-#: A run that may be an encoded key: long, and not of letters or digits of one kind.
-CANDIDATE = (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{20,}={0,2}")
+#: A run that may be an encoded key.  By chance, some keys have letters or digits only.
+CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}"
 #: Alphabets in code order, by the pattern that a string must match.
 ENCODINGS = (
+    ("[0-9]+", "0123456789"),
     ("[0-9a-f]+", "0123456789abcdef"),
     ("[0-9A-F]+", "0123456789ABCDEF"),
+    ("[A-Z]+=*", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"),
+    ("[a-z]+=*", "abcdefghijklmnopqrstuvwxyz"),
+    ("[A-Za-z]+=*", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"),
     ("[A-Z2-7]+=*", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"),
     ("[a-z2-7]+", "abcdefghijklmnopqrstuvwxyz234567"),
     ("[A-Za-z0-9]+", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"),
     ("[A-Za-z0-9_-]+=*", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_"),
     (".*", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"),
 )
+#: Letters from common to rare in European languages.
+BY_USE = "eainrtsoludhcmgpbfvwkyzjqx"
 FALSE_SHARE = 0.01
 #: Upper ends of the ranges of lengths that are judged apart.
 LENGTHS = (24, 32, 48, 64, 128)
@@ -71,16 +78,21 @@ def _known(text: Column) -> dict[str, Column]:
 
 def _upper_tail(z: Column) -> Column:
     """Probability that a standard normal value is above ``z`` (Abramowitz and Stegun 26.2.17)."""
-    t = 1 / (1 + 0.2316419 * F.abs(z))
-    series = t * (0.319381530 + t * (-0.356563782 + t * (1.781477937 + t * (-1.821255978 + t * 1.330274429))))
-    tail = F.exp(-z * z / 2) * 0.3989422804014327 * series
-    return F.when(z >= 0, tail).otherwise(1 - tail)
+    def tail(z: Column) -> Column:
+        t = 1 / (1 + 0.2316419 * F.abs(z))
+        series = t * (0.319381530 + t * (-0.356563782 + t * (1.781477937 + t * (-1.821255978 + t * 1.330274429))))
+        above = F.exp(-z * z / 2) * 0.3989422804014327 * series
+        return F.when(z >= 0, above).otherwise(1 - above)
+
+    # As an array's item, ``z`` stands once in the plan and is computed once.
+    return F.transform(F.array(z), tail)[0]
 
 
 def randomness(found: Column) -> Column:
     """p-value of the string being random under the encoding its characters suggest.
 
-    The smallest of three tests' p-values, times three.
+    The smallest of the tests' p-values, times their number: three, and a fourth where
+    the alphabet has all letters.
     """
     def tested(alphabet: str) -> Column:
         size = len(alphabet)
@@ -102,7 +114,13 @@ def randomness(found: Column) -> Column:
         products = F.aggregate(F.zip_with(codes, F.slice(codes, F.lit(2), F.size(codes)), lambda a, b: a * b),
                                F.lit(0.0), lambda total, x: total + F.coalesce(x, F.lit(0.0)))
         serial = F.abs(products) / (F.sqrt(n - 1) * (size * size - 1) / 12)
-        return F.least(F.lit(1.0), 3 * F.least(_upper_tail(uneven), 2 * _upper_tail(runs), 2 * _upper_tail(serial)))
+        tests = [_upper_tail(uneven), 2 * _upper_tail(runs), 2 * _upper_tail(serial)]
+        if size >= len(BY_USE):
+            ranks = F.filter(F.transform(F.split(F.lower(text), ""), lambda c: F.instr(F.lit(BY_USE), c)), lambda r: r > 0)
+            # Ranks of random letters are even from 1 to 26: 13.5 on average, with a deviation of 7.5.
+            tests.append(_upper_tail(F.aggregate(ranks, F.lit(0.0), lambda total, r: total + 13.5 - r)
+                                     / (7.5 * F.sqrt(F.greatest(F.size(ranks), F.lit(1))))))
+        return F.least(F.lit(1.0), len(tests) * F.least(*tests))
 
     chosen = None
     for pattern, alphabet in ENCODINGS:
