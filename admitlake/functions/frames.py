@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
 
 
 def keep_where(df: DataFrame, cond: Column) -> DataFrame:
@@ -37,18 +38,28 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-# Largest row count a side may have to be broadcast by broadcast_if_small.
-BROADCAST_MAX_ROWS = 100_000
+#: Largest size that broadcast_if_small sends to every executor, some of whose memory it takes.
+BROADCAST_MAX_BYTES = 32 << 20
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when a count shows at most ``max_rows``
-    rows, else unchanged (the optimizer then shuffles both sides, with
-    adaptive skew handling).
+def _bytes_of(field: StructField) -> Column:
+    column = F.col(f"`{field.name}`")
+    if isinstance(field.dataType, (StringType, BinaryType)):
+        return 16 + F.coalesce(F.octet_length(column), F.lit(0))
+    if isinstance(field.dataType, ArrayType):
+        return 32 + 8 * F.greatest(F.size(column), F.lit(0))
+    return F.lit(8)
+
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """``df`` marked for broadcast when its rows are measured to take at most
+    ``max_bytes``, else unchanged (the optimizer then shuffles both sides,
+    with adaptive skew handling).  Columns are numbers, texts or arrays of numbers.
 
     For lookup sides such as vocabularies and per-host crawl verdicts, which
     the other side joins on a few hot values (one site, one name length): a
     broadcast keeps those rows where they are instead of sending all rows
     with the hot value to one task.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    size = df.agg(F.sum(sum((_bytes_of(f) for f in df.schema), F.lit(8)).cast("long"))).first()[0] or 0
+    return F.broadcast(df) if size <= max_bytes else df

@@ -21,7 +21,7 @@ from admitlake.session import fresh_dir, shared_dir, table_path
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop rejected documents, and from the others the lines their whole host repeats."""
     shared_dir(spark)
-    kept = quality.apply_rules(docs).where("quality.kept").withColumn("n_chars", F.length("text").cast("long"))
+    kept = quality.apply_rules(docs, verdict="__verdict").where("__verdict.kept").withColumn("n_chars", F.length("text").cast("long"))
     return kept.select(*docs.columns)
 
 
