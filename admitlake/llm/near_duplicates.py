@@ -4,23 +4,22 @@ Two small collections of half keys, each a few combined minhashes, are paired
 into table keys: ten half keys a side give a hundred tables for twenty half keys'
 minhashes.  Only documents that could reach the similarity at all take part:
 shingles that no other document holds cannot be in an intersection, and a
-document with too few others is alone.  In every bucket the members are compared
-with its most central document, never with each other, and each link is confirmed
-on the full shingle sets.  Further passes do the same for what is still apart.
+document with too few others is alone.  Each link between members of a bucket is
+confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from admitlake.functions.frames import broadcast_if_small
 from admitlake.llm import repeats
-from admitlake.llm.components import connected_components
+from admitlake.llm.links import linked
 from admitlake.llm.repeats import CHUNK, Layout
-from admitlake.llm.words import SEQUENCE_BASES, U64, scramble, sequence_hashes, words_of
+from admitlake.llm.shingles import shingle_sets
+from admitlake.llm.words import U64, scramble
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
@@ -30,31 +29,9 @@ HALF_KEYS = 10
 #: probability (1 - (1 - 0.8 ** 3) ** 10) ** 2 = 0.998, at 0.85 with 0.9999.
 KEY_HASHES = 3
 
-#: Up to this many ids (8 bytes each) are sent to every executor.
-BROADCAST_IDS = 1_000_000
-
 _FEATURES = "doc_id long, n_shingles long, set_a long, set_b long, shared array<long>, halves array<long>"
 
 
-def _shingle_sets(chunk: pa.Table, size: int) -> list[np.ndarray]:
-    """The sorted distinct shingle hashes of each text."""
-    sets = []
-    for piece in repeats.slices(chunk):
-        words = words_of(piece["text"], lower=True)
-        hashes = words.hashes()
-        at, shingles = sequence_hashes(words, hashes, size, SEQUENCE_BASES[0])
-        bounds = np.searchsorted(at, words.first)
-        for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
-            if a == b and words.first[i] < words.first[i + 1]:
-                whole = hashes[words.first[i]:words.first[i + 1]]     # fewer words than a shingle has
-                sets.append(scramble(np.array([sum(int(h) * (3 + 2 * k) for k, h in enumerate(whole)) % (1 << 64)],
-                                              dtype=U64) + U64(len(whole))))
-                continue
-            own = np.sort(shingles[a:b])
-            sets.append(own[np.diff(own, prepend=~own[:1]) != 0])
-    return sets
-
-
 def _half_keys(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Per set, both sides' half keys; ``starts`` are the sets' first values."""
     rng = np.random.default_rng(20)
@@ -69,7 +46,7 @@ def _half_keys(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def _features(chunk: pa.Table, answer: pa.Table, size: int, percent: int, layout: Layout) -> pa.Table:
-    sets = _shingle_sets(chunk, size)
+    sets = shingle_sets(chunk, size)
     sizes = np.array([len(s) for s in sets])
     every = np.concatenate(sets)
     order = np.argsort(every)
@@ -100,33 +77,6 @@ def _features(chunk: pa.Table, answer: pa.Table, size: int, percent: int, layout
     ], names=["doc_id", "n_shingles", "set_a", "set_b", "shared", "halves"])
 
 
-def _may_link(n_a: str, c_a: str, n_b: str, c_b: str, percent: int) -> Column:
-    """Whether sets of ``n`` shingles, ``c`` of them shared with any others, could be similar enough."""
-    most = F.least(c_a, c_b)
-    return 100 * most >= percent * (F.col(n_a) + F.col(n_b) - most)
-
-
-def _confirmed(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose full sets are similar enough.
-
-    Sizes and counts of shared shingles rule most others out before any set is moved.
-    Shingles outside ``shared`` are in one document only, so they count for the
-    union's size and never for the intersection's.
-    """
-    side = lambda x, *more: nodes.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"), *more)
-    size = lambda x: F.col("c").alias(f"c_{x}")
-    pairs = (pairs.join(side("a", size("a")), "a").join(side("b", size("b")), "b")
-             .where(_may_link("n_a", "c_a", "n_b", "c_b", percent)).select("a", "b").checkpoint())
-    # Only the sets of these pairs are moved, unless the pairs are too many to tell everyone.
-    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    nodes = nodes.join(broadcast_if_small(ids, BROADCAST_IDS), "id", "left_semi")
-    side = lambda x: nodes.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("shared").alias(f"set_{x}"))
-    common = F.size(F.array_intersect("set_a", "set_b"))
-    return (pairs.join(side("a"), "a").join(side("b"), "b").withColumn("common", common)
-            .where(100 * F.col("common") >= percent * (F.col("n_a") + F.col("n_b") - F.col("common")))
-            .select("a", "b"))
-
-
 def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT,
                     chunk_bytes: int = repeats.CHUNK_BYTES) -> DataFrame:
     """Group documents that are linked by similar sets of word shingles.
@@ -142,7 +92,7 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = S
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     chunks, layout = repeats.in_chunks(docs, "doc_id", "text", chunk_bytes)
-    answers = repeats.answers(chunks, lambda chunk: np.sort(np.concatenate(_shingle_sets(chunk, size))), layout)
+    answers = repeats.answers(chunks, lambda chunk: np.sort(np.concatenate(shingle_sets(chunk, size))), layout)
     features = (chunks.groupBy(CHUNK).cogroup(answers.groupBy(CHUNK))
                 .applyInArrow(lambda chunk, answer: _features(chunk, answer, size, percent, layout), _FEATURES)
                 .checkpoint())
@@ -153,55 +103,14 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = S
     nodes = (features.where("shared is not null").join(classes.withColumnRenamed("id", "doc_id"), [*same, "doc_id"])
              .select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), F.size("shared").alias("c"),
                      "shared", "halves").checkpoint())
-    labels = _link(nodes, percent)
+    halves = lambda side: F.slice("halves", 1 + side * HALF_KEYS, HALF_KEYS)
+    buckets = (nodes.select("id", "n", "c", "halves", F.posexplode(halves(0)).alias("i", "x"))
+               .select("id", "n", "c", "i", "x", F.posexplode(halves(1)).alias("j", "y"))
+               .select(F.xxhash64("i", "x", "j", "y").alias("key"), "id", "n", "c"))
+    whole = nodes.select("id", "n", "c", "shared", F.col("c").alias("first"), F.lit(1).alias("matches"))
+    labels = linked(buckets, whole, percent)
 
     return (features.join(classes, same, "left").join(labels, F.col("id") == F.col("node"), "left")
             .withColumn("component_id", F.coalesce("component", "id", "doc_id"))
             .select("doc_id", "n_shingles", "component_id",
                     F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)).alias("kept")))
-
-
-def _link(nodes: DataFrame, percent: int) -> DataFrame:
-    """Components of the linked nodes: ``node`` and ``component``."""
-    tables = (nodes.select("id", F.col("n").cast("int").alias("n"), "c", "halves",
-                           F.posexplode(F.slice("halves", 1, HALF_KEYS)).alias("i", "x"))
-              .select("id", "n", "c", "i", "x", F.posexplode(F.slice("halves", HALF_KEYS + 1, HALF_KEYS)).alias("j", "y"))
-              .select(F.xxhash64("i", "x", "j", "y").alias("bucket"), "n", "c", "id"))
-    # The share of a set that others hold tells how central a document is.
-    central = F.struct(F.col("c") / F.col("n"), "id")
-    # Similar documents meet in many tables: of buckets with the same members, one is enough.
-    members = (tables.groupBy("bucket").agg(F.max(central).alias("hub"), F.count("*").alias("members"),
-                                            F.bit_xor(F.xxhash64("id")).alias("mark"))
-               .where("members > 1").groupBy("members", "mark", F.col("hub.id").alias("hub"))
-               .agg(F.min("bucket").alias("bucket")).select("bucket", "hub"))
-    buckets = tables.join(members, "bucket").checkpoint()
-
-    pairs, tried, edges, compared = buckets.where("id != hub"), None, None, None
-    while True:
-        pairs = pairs.select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        pairs = pairs.checkpoint()
-        found = _confirmed(pairs, nodes, percent).checkpoint()
-        if edges is not None and found.isEmpty():
-            return labels
-        tried = pairs if tried is None else tried.union(pairs)
-        edges = found if edges is None else edges.union(found)
-        labels = connected_components(edges)
-        # In each bucket, the most central document among those apart from the first hub
-        # that has not been a hub yet is compared with all that are apart from it.
-        of = lambda x: labels.select(F.col("node").alias(x), F.col("component").alias(f"{x}_label"))
-        apart = (buckets.join(of("id"), "id", "left").join(of("hub"), "hub", "left")
-                 .select("bucket", "id", "n", "c", F.coalesce("id_label", "id").alias("own"),
-                         F.coalesce("hub_label", "hub").alias("main")))
-        waiting = apart.where("own != main")
-        if compared is not None:
-            waiting = waiting.join(compared, ["bucket", "id"], "left_anti")
-        following = (waiting.groupBy("bucket")
-                     .agg(F.max_by(F.struct("id", "own", "n", "c"), central).alias("next"))
-                     .select("bucket", F.col("next.id").alias("hub"), F.col("next.own").alias("hub_own"),
-                             F.col("next.n").alias("hub_n"), F.col("next.c").alias("hub_c")).checkpoint())
-        hubs = following.select("bucket", F.col("hub").alias("id"))
-        compared = hubs if compared is None else compared.union(hubs)
-        pairs = apart.join(following, "bucket").where(
-            (F.col("own") != F.col("hub_own")) & _may_link("n", "c", "hub_n", "hub_c", percent))

@@ -14,6 +14,7 @@ import base64
 import functools
 import heapq
 import math
+import os
 import sys
 import zlib
 from array import array
@@ -49,6 +50,21 @@ def _encoding(ranks: str):
     return tiktoken.Encoding("byte_bpe", pat_str=_SPLIT, mergeable_ranks=table, special_tokens=SPECIAL_TOKENS)
 
 
+@functools.cache
+def _slow_tokenizer(ranks: str):
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(os.path.splitext(ranks)[0] + ".json")
+
+
+def token_ids(text: str, ranks: str) -> list[int]:
+    """Ids of a text.  Very long white space, which the fast library refuses, is left to a slower one."""
+    try:
+        return _encoding(ranks).encode(text, allowed_special="all")
+    except ValueError:
+        return _slow_tokenizer(ranks).encode(text, add_special_tokens=False).ids
+
+
 def _cuts(tokens: int, sequence: int, piece: int) -> list[int]:
     """Where a document of ``tokens`` ids is cut, both ends included: whole
     sequences first, then near-equal pieces."""
@@ -61,11 +77,10 @@ def tokenised_pieces(docs: DataFrame, ranks: str, sequence: int = SEQUENCE_TOKEN
                      piece: int = PIECE_TOKENS) -> DataFrame:
     """Pieces of all documents with the checksum of their ids."""
     def tokenise(batches):
-        encode = functools.partial(_encoding(ranks).encode, allowed_special="all")
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = array("I", encode(text.as_py() or ""))
+                ids = array("I", token_ids(text.as_py() or "", ranks))
                 ids.append(END_OF_TEXT)
                 if sys.byteorder == "big":
                     ids.byteswap()
@@ -133,7 +148,8 @@ def packed_sequences(docs: DataFrame, ranks: str, sequence: int = SEQUENCE_TOKEN
     """Tokenise every document and place all its ids in sequences.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  ``ranks`` is
-    the path of the vocabulary's rank file, readable on every machine.  A document's
+    the path of the vocabulary's rank file, readable on every machine, with its JSON form
+    (same name, ending in .json) beside it for texts with very long white space.  A document's
     ids end with the end-of-text id, so a null or empty text is that one id.  Returns
     one row per piece: ``doc_id``, ``start`` (the document's ids before it),
     ``length``, ``ids_crc32`` (of its ids as little-endian 32-bit integers),

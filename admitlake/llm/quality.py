@@ -3,6 +3,8 @@
 Menus, notices and footers stand on many of a host's documents.  Lines are
 normalised and hashed, and the distinct texts that hold each are counted per host.
 Lines above the limits are removed, and a document that they made up is rejected.
+A popular text comes in many near copies, whose lines are as frequent.  They stay: a
+line is removed only if most of the texts that hold it differ in the rest.
 """
 
 from __future__ import annotations
@@ -17,14 +19,12 @@ MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 REPEAT_WINDOW = 8
 SYMBOLS = "#*$%&|<>"
-#: A line is a host's own if at least so many of its texts hold it, however many there are.
+#: A line belongs to the host if at least so many of its texts hold it, and this share of them.
 LINE_TEXTS = 10
-#: A line of fewer characters, normalised, may end many sentences by chance.  It has
-#: to stand on such a share of the host's texts as well.
+LINE_SHARE = 0.02
+#: A line of fewer characters, normalised, may end many sentences by chance: it needs a greater share.
 LINE_CHARS = 25
-LINE_SHARE = 0.2
-#: Up to this many rows with such lines are sent to every executor.
-BROADCAST_LINES = 1_000_000
+SHORT_LINE_SHARE = 0.2
 
 
 def _lines(text: Column) -> Column:
@@ -57,44 +57,53 @@ def with_repeated_words(df: DataFrame, found: str, out: str, size: int = REPEAT_
             .withColumn(out, F.coalesce(covered, F.lit(0)).cast("long")).drop("__runs", "__ranked", "__starts"))
 
 
+def _sketch(text: Column) -> Column:
+    """The least hash of two neighbouring words: equal for most near copies, and for few other texts."""
+    hashes = F.transform(words(F.lower(text)), lambda w: F.xxhash64(w))
+    # As an array's item, the hashes stand once in the plan and are computed once.
+    return F.transform(F.array(hashes), lambda h: F.array_min(
+        F.zip_with(h, F.slice(h, F.lit(2), F.greatest(F.size(h), F.lit(1))), lambda a, b: F.xxhash64(a, b))))[0]
+
+
 def host_lines(docs: DataFrame, host: str = "source") -> DataFrame:
     """Where each text has lines above the limits, if it has any.
 
     Returns ``host`` and ``copy`` (hashes of the host and the text) and ``common`` (the
     lines' places from 0), one row for all copies of a text in a host.  Copies count once.
     """
-    texts = docs.select(F.xxhash64(host).alias("host"), F.xxhash64("text").alias("copy"),
+    texts = docs.select(F.xxhash64(host).alias("host"), F.xxhash64("text").alias("copy"), _sketch(F.col("text")).alias("sketch"),
                         _line_hashes(F.split(F.coalesce("text", F.lit("")), "\n")).alias("lines")).checkpoint()
     # A null line stands for the text itself, so that one pass counts lines and texts.
-    held = texts.select("host", "copy", F.explode(F.concat(
+    held = texts.select("host", "copy", "sketch", F.explode(F.concat(
         F.array_distinct(F.filter("lines", lambda x: x.isNotNull())), F.array(F.lit(None).cast("long")))).alias("line")).distinct()
-    counts = held.groupBy("host", "line").count().where(F.col("count") >= LINE_TEXTS)
+    counts = (held.groupBy("host", "line", "sketch").count().groupBy("host", "line")
+              .agg(F.sum("count").alias("count"), F.max("count").alias("alike")).where(F.col("count") >= LINE_TEXTS))
     every = counts.where("line is null").select("host", F.col("count").alias("texts"))
-    long = F.col("line").bitwiseAND(F.lit(1)) == 1
-    frequent = (counts.where("line is not null").join(every, "host")
-                .where(long | (F.col("count") >= LINE_SHARE * F.col("texts"))).select("host", "line").checkpoint())
+    share = F.when(F.col("line").bitwiseAND(F.lit(1)) == 1, LINE_SHARE).otherwise(SHORT_LINE_SHARE)
+    frequent = (counts.where("line is not null and 2 * alike <= count").join(every, "host")
+                .where(F.col("count") >= share * F.col("texts")).select("host", "line").checkpoint())
     return (texts.select("host", "copy", F.posexplode("lines").alias("at", "line"))
-            .join(broadcast_if_small(frequent, BROADCAST_LINES), ["host", "line"], "left_semi")
+            .join(broadcast_if_small(frequent), ["host", "line"], "left_semi")
             .groupBy("host", "copy").agg(F.collect_set("at").alias("common")))
 
 
-def apply_rules(docs: DataFrame, host: str = "source") -> DataFrame:
+def apply_rules(docs: DataFrame, host: str = "source", verdict: str = "quality") -> DataFrame:
     """Judge every document and remove its host's recurring lines.
 
     ``docs`` needs ``text`` and the ``host`` column.  Returns all rows and columns with
-    those lines gone from ``text``, and a column ``quality`` (replaced if there is one)
+    those lines gone from ``text``, and a column named ``verdict`` (replaced if there is one)
     with ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``, ``n_repeat_words``
     and ``base_failed`` of the text as it was, ``n_host_lines`` removed from it and
     ``kept``: false for fewer than ``MIN_WORDS`` words, before or after, or too many
     repeated ones.  A null text has no words and fails.  Null is a host like others.
     Each of several equal rows is judged alike.  An empty table gives an empty one.
     """
-    lists = broadcast_if_small(host_lines(docs, host).toDF("__host", "__copy", "__common").checkpoint(), BROADCAST_LINES)
+    lists = broadcast_if_small(host_lines(docs, host).toDF("__host", "__copy", "__common").checkpoint())
     text = F.coalesce("text", F.lit(""))
     common = F.coalesce("__common", F.array().cast("array<int>"))
     own = lambda line, at: ~F.array_contains("__common", at)
     rest = F.when(F.size(common) == 0, F.col("text")).otherwise(F.array_join(F.filter(F.split(text, "\n"), own), "\n"))
-    judged = (docs.drop("quality").withColumns({"__key": F.xxhash64(host), "__text": F.xxhash64("text")})
+    judged = (docs.drop(verdict).withColumns({"__key": F.xxhash64(host), "__text": F.xxhash64("text")})
               .join(lists, (F.col("__key") == F.col("__host")) & (F.col("__text") == F.col("__copy")), "left")
               .withColumns({"__words": words(F.col("text")), "__lines": _lines(F.col("text")), "__rest": rest}))
     length = lambda chars: F.length(F.translate(text, chars, "")).cast("long")
@@ -105,11 +114,11 @@ def apply_rules(docs: DataFrame, host: str = "source") -> DataFrame:
     depleted = (removed > 0) & ~F.rlike(F.coalesce("__rest", F.lit("")), F.lit(f"^(?:{GAP})?+(?:{WORD}+{GAP}+){{{MIN_WORDS - 1}}}{WORD}"))
     # Emitted by a generator, the verdict is computed once: filters on it stay above,
     # instead of being copied, with all that they are made of, below.
-    verdict = F.explode(F.array(F.struct(
+    found = F.explode(F.array(F.struct(
         F.col("__n").alias("n_words"), length(_WHITE).alias("word_chars"),
         (F.length(text) - length(SYMBOLS)).alias("n_symbols"),
         (F.size("__lines") - F.size(F.array_distinct("__lines"))).cast("long").alias("n_dup_lines"),
         F.col("__repeat").alias("n_repeat_words"), failed.alias("base_failed"),
         removed.cast("long").alias("n_host_lines"), (~failed & ~depleted).alias("kept"),
-    ))).alias("quality")
-    return judged.select(*[F.col("__rest").alias("text") if c == "text" else c for c in docs.drop("quality").columns], verdict)
+    ))).alias(verdict)
+    return judged.select(*[F.col("__rest").alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.drop(verdict).columns], found)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from admitlake.llm import (
-    classifier, copies, mixing, near_duplicates, packing, quality, secrets, sharding, substrings, urls,
+    classifier, copies, mixing, near_duplicates, overlaps, packing, quality, secrets, sharding, substrings, urls,
 )
 from admitlake.llm.text import word_count
 from admitlake.session import shared_dir, table_path
@@ -34,6 +34,11 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicates.near_duplicates(_documents(spark, tables_dir), size=3, percent=85)
 
 
+def overlapping_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of documents linked by 80 % equal five-word shingles that each belongs to."""
+    return overlaps.overlapping_documents(_documents(spark, tables_dir))
+
+
 def exact_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's group of equal texts and the one that stays of it."""
     return copies.exact_copies(_documents(spark, tables_dir))

@@ -7,6 +7,7 @@ one to two bytes.  The sketches are cut into counter ranges and merged per range
 each in a task of its own, and every chunk is told, with one bit per counter,
 which of its counters another chunk has raised too.  Different keys may share a
 counter, so an answer may call a unique key repeated but never the reverse.
+Counted sketches keep what each counter adds up to; a chunk is then told the sums.
 No sketch is ever held whole: its width follows the corpus, its ranges fit a task.
 """
 
@@ -30,7 +31,9 @@ COUNTERS_PER_BYTE = 4
 
 CHUNK = "__chunk"
 ANSWER_SCHEMA = f"{CHUNK} int, part int, bits binary"
-_SKETCH_SCHEMA = f"part int, {CHUNK} int, cells long, gaps binary"
+_SKETCH_SCHEMA = f"part int, {CHUNK} int, cells long, gaps binary, counts binary"
+#: Steps of a sum's logarithm to base 2 in one byte.
+_STEPS = 12
 
 
 @dataclass(frozen=True)
@@ -76,15 +79,29 @@ def slices(table: pa.Table, size: int = 4 << 20, column: str = "text"):
         yield table.slice(a, rows)
 
 
-def sketch_of(chunk: int, keys: np.ndarray, layout: Layout) -> pa.Table:
+def sketch_of(chunk: int, keys: np.ndarray, layout: Layout, counted: bool = False) -> pa.Table:
     """The raised counters of one chunk, by counter range; ``keys`` are sorted."""
     cells, bounds = _cells(keys, layout)
+    if counted:
+        counts = np.diff(np.searchsorted(layout.cells_of(keys), cells), append=len(keys))
     rows = []
     for part in np.flatnonzero(np.diff(bounds)):
-        own = cells[bounds[part]:bounds[part + 1]]
-        gaps = np.diff(own, prepend=np.uint64(0)).astype("<u8").view(np.uint8).reshape(-1, 8)
-        rows.append((part, chunk, len(own), pa.compress(np.ascontiguousarray(gaps.T), "zstd", asbytes=True)))
-    return _table(rows, ["part", CHUNK, "cells", "gaps"], [pa.int32(), pa.int32(), pa.int64(), pa.binary()])
+        a, b = bounds[part], bounds[part + 1]
+        gaps = np.diff(cells[a:b], prepend=np.uint64(0))
+        rows.append((part, chunk, b - a, _packed(gaps), _packed(counts[a:b]) if counted else None))
+    return _table(rows, ["part", CHUNK, "cells", "gaps", "counts"],
+                  [pa.int32(), pa.int32(), pa.int64(), pa.binary(), pa.binary()])
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """Whole numbers, compressed byte by byte: most have seven empty ones."""
+    planes = np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T)
+    return pa.compress(planes, "zstd", asbytes=True)
+
+
+def _unpacked(data: pa.Scalar, n: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data.as_buffer(), n * 8, "zstd"), np.uint8).reshape(8, n)
+    return np.ascontiguousarray(planes.T).view("<u8").ravel()
 
 
 def _cells(keys: np.ndarray, layout: Layout) -> tuple[np.ndarray, np.ndarray]:
@@ -105,27 +122,31 @@ def _table(rows: list[tuple], names: list[str], types: list[pa.DataType]) -> pa.
 
 def _merge(table: pa.Table) -> pa.Table:
     """Add up the sketches of one counter range and answer each chunk."""
-    sketches = []
-    for n, gaps in zip(table["cells"].to_pylist(), table["gaps"]):
-        planes = np.frombuffer(pa.decompress(gaps.as_buffer(), n * 8, "zstd"), np.uint8).reshape(8, n)
-        sketches.append(np.cumsum(np.ascontiguousarray(planes.T).view("<u8").ravel(), dtype=np.uint64))
-    every = np.sort(np.concatenate(sketches))
-    repeated = every[1:][every[1:] == every[:-1]]
-    bits = []
-    for cells in sketches:
-        at = np.searchsorted(repeated, cells)
-        found = repeated[np.minimum(at, len(repeated) - 1)] == cells if len(repeated) else np.zeros(len(cells), bool)
-        bits.append(np.packbits(found).tobytes())
-    return pa.table([table[CHUNK], table["part"], pa.array(bits, pa.binary())], names=[CHUNK, "part", "bits"])
-
-
-def answers(chunks: DataFrame, keys_of, layout: Layout) -> DataFrame:
-    """Per chunk and counter range, which counters other chunks have raised too.
+    sizes = table["cells"].to_pylist()
+    sketches = [np.cumsum(_unpacked(gaps, n), dtype=np.uint64) for n, gaps in zip(sizes, table["gaps"])]
+    if table["counts"].null_count:
+        every = np.sort(np.concatenate(sketches))
+        repeated = every[1:][every[1:] == every[:-1]]
+        replies = []
+        for cells in sketches:
+            at = np.searchsorted(repeated, cells)
+            found = repeated[np.minimum(at, len(repeated) - 1)] == cells if len(repeated) else np.zeros(len(cells), bool)
+            replies.append(np.packbits(found).tobytes())
+    else:
+        every, at = np.unique(np.concatenate(sketches), return_inverse=True)
+        counts = np.concatenate([_unpacked(counts, n) for n, counts in zip(sizes, table["counts"])])
+        logs = np.minimum(255, _STEPS * np.log2(np.bincount(at, weights=counts))).astype(np.uint8)
+        replies = [pa.compress(part, "zstd", asbytes=True) for part in np.split(logs[at], np.cumsum(sizes)[:-1])]
+    return pa.table([table[CHUNK], table["part"], pa.array(replies, pa.binary())], names=[CHUNK, "part", "bits"])
+
+
+def answers(chunks: DataFrame, keys_of, layout: Layout, counted: bool = False) -> DataFrame:
+    """Per chunk and counter range, which counters other chunks have raised too, or their sums.
 
     ``keys_of`` turns a chunk's Arrow table into its sorted keys.
     """
     def sketch(table: pa.Table) -> pa.Table:
-        return sketch_of(table[CHUNK][0].as_py(), keys_of(table), layout)
+        return sketch_of(table[CHUNK][0].as_py(), keys_of(table), layout, counted)
 
     return (chunks.groupBy(CHUNK).applyInArrow(sketch, _SKETCH_SCHEMA)
             .groupBy("part").applyInArrow(_merge, ANSWER_SCHEMA))
@@ -139,3 +160,16 @@ def estimated_repeated(keys: np.ndarray, answer: pa.Table, layout: Layout) -> np
         a, b = bounds[part], bounds[part + 1]
         known[a:b] = np.unpackbits(np.frombuffer(bits.as_buffer(), np.uint8), count=b - a)
     return known[np.searchsorted(cells, layout.cells_of(keys))]
+
+
+def estimated_counts(keys: np.ndarray, answer: pa.Table, layout: Layout) -> np.ndarray:
+    """Per sorted key, how often it occurs in all chunks: exactly 1, or roughly and seldom less.
+
+    Every chunk finds the same number for the same key.
+    """
+    cells, bounds = _cells(keys, layout)
+    logs = np.zeros(len(cells))
+    for part, packed in zip(answer["part"].to_pylist(), answer["bits"]):
+        a, b = bounds[part], bounds[part + 1]
+        logs[a:b] = np.frombuffer(pa.decompress(packed.as_buffer(), b - a, "zstd"), np.uint8)
+    return 2 ** (logs[np.searchsorted(cells, layout.cells_of(keys))] / _STEPS)
