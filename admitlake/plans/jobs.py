@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from admitlake.functions.frames import spread
 from admitlake.operators import cleaning as C
+from admitlake.operators import curation
 from admitlake.schemas import CLEAN_KEYS, ENRICHED_KEYS, RAW_KEYS
 from admitlake.session import fresh_dir, shared_dir, table_path
 from admitlake.sources import json_records as JR
@@ -80,8 +81,8 @@ def pull_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clean_entries(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Clean every raw entry and write the cleaned array files.
 
-    The files (new generation under ``target``) carry the cleaned keys as
-    written by the scraper's tools; the returned rows add ``entry_id``.
+    The files replace those in ``target`` and carry the cleaned keys as written
+    by the scraper's tools; the returned rows add ``entry_id``.
     """
     cleaned = materialize(spark, C.clean_entries(raw_entries(spark, tables_dir)), "stage/cleaned")
     JR.write_json_array(cleaned, target or fresh_dir(spark, "cleaned"), CLEAN_KEYS)
@@ -120,6 +121,24 @@ def read_jsonl_records(spark: SparkSession, tables_dir: str,
     return records
 
 
+def read_output_files(spark: SparkSession, tables_dir: str,
+                      quarantine_to: str | None = None) -> DataFrame:
+    """Records of earlier standardizer output files, in whichever form each is stored.
+
+    Bad lines and files without records are quarantined with a reason.
+    """
+    shared_dir(spark)
+    parsed = JR.parse_output_files(read(spark, tables_dir, "output_files")).checkpoint()
+    parsed.where("reason is not null").select("file_id", "position", "reason").write.mode("append").parquet(
+        quarantine_to or fresh_dir(spark, "quarantine/files"))
+    return parsed.where("reason is null").drop("reason")
+
+
+def curate_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One analysis-ready row per result, from its latest pull."""
+    return curation.curate_entries(raw_entries(spark, tables_dir))
+
+
 def write_json_records(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Write raw entries as JSON array files and read them back."""
     raw = raw_entries(spark, tables_dir)

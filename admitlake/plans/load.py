@@ -18,11 +18,11 @@ from admitlake.operators import names as N
 from admitlake.operators import extraction as X
 from admitlake.plans import extract, standardize
 from admitlake.streaming import jobs as SJ
-from admitlake.plans.jobs import earlier_output, payload_records
+from admitlake.plans.jobs import earlier_output, payload_records, read_output_files
 from admitlake.schemas import APPLICANTS, CLEAN_COLUMNS, ENRICHED_KEYS, RAW_KEYS
 from admitlake.session import fresh_dir, table_path
 from admitlake.sources import json_records as JR
-from admitlake.sources.tables import TableRef, materialize, scan_table
+from admitlake.sources.tables import TableRef, materialize, replace_table, scan_table
 
 
 def applicants_table(spark: SparkSession, tables_dir: str, target: str | None = None) -> TableRef:
@@ -49,6 +49,18 @@ def load_applicants(spark: SparkSession, tables_dir: str, target: str | None = N
     return L.load_applicants(spark, payload_records(spark, tables_dir, ENRICHED_KEYS), table)
 
 
+def load_output_files(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Append the entries of earlier standardizer output files that are not stored yet."""
+    table = applicants_table(spark, tables_dir, target)
+    return L.load_new_entries(spark, read_output_files(spark, tables_dir), table)
+
+
+def restandardize_applicants(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """The applicants table with mended standardized names, written in place of ``target``."""
+    mended = N.restandardize(stored(spark, tables_dir), standardize.vocab(spark, tables_dir))
+    return replace_table(spark, mended, target or fresh_dir(spark, "tables/restandardized"))
+
+
 def _idempotent(spark: SparkSession, tables_dir: str, target: str | None):
     table = applicants_table(spark, tables_dir, target)
     audit_to = f"{table.write_path}_audit"

@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from admitlake.operators import analytics as A
+from admitlake.operators import outcomes
 from admitlake.plans import report
-from admitlake.session import table_path
+from admitlake.session import shared_dir, table_path
 from admitlake.sources.tables import scan_table
 
 
@@ -150,3 +151,14 @@ def approx_distinct_programs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def analysis_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twelve-answer report."""
     return report.analysis_report(spark, applicants(spark, tables_dir))
+
+
+def decision_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First, median and last decision dates per university, program and year."""
+    return outcomes.decision_calendar(applicants(spark, tables_dir))
+
+
+def acceptance_chance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each applicant's modelled chance of acceptance."""
+    shared_dir(spark)
+    return outcomes.acceptance_chance(applicants(spark, tables_dir))

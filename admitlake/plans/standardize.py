@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from admitlake.functions.text import strip_ws
+from admitlake.operators import curation
 from admitlake.operators import names as N
 from admitlake.plans.jobs import payload_records, raw_entries, read
 from admitlake.schemas import CLEAN_COLUMNS, ENRICHED_KEYS
@@ -67,8 +68,8 @@ def infer_names(spark: SparkSession, tables_dir: str, load_predictor=N.comma_pre
 def enrich_entries(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Add both standardized names to every payload record and write the output.
 
-    Writes the enriched records as JSON lines and the full result as one JSON
-    array generation, both under ``target``.
+    Under ``target``, appends the enriched records as JSON lines and replaces the
+    JSON array of the full result.
     """
     records = payload_records(spark, tables_dir)
     enriched = materialize(spark, N.enrich_entries(records, vocab(spark, tables_dir)),
@@ -80,6 +81,25 @@ def enrich_entries(spark: SparkSession, tables_dir: str, target: str | None = No
                            "llm_generated_program", "llm_generated_university")
 
 
+def enrich_from_replies(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Payload records with the names that stored model replies give them.
+
+    Under ``target``, writes the records as JSON lines and the program texts without a
+    reply, each once, for the next run of the model.
+    """
+    enriched = materialize(spark, N.enrich_from_replies(
+        payload_records(spark, tables_dir), read(spark, tables_dir, "name_replies"), vocab(spark, tables_dir)), "stage/replied")
+    target = target or fresh_dir(spark, "replied")
+    JR.write_json_lines(enriched, f"{target}/lines", ENRICHED_KEYS)
+    N.unanswered(enriched).write.mode("append").parquet(f"{target}/unanswered")
+    return enriched
+
+
+def late_entries(spark: SparkSession, tables_dir: str, late_days: int = 30) -> DataFrame:
+    """Late and missed entries per scrape pull and university."""
+    return curation.late_entries(raw_entries(spark, tables_dir), vocab(spark, tables_dir), late_days)
+
+
 def unmatched_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Standardized names of raw entries that reach no vocabulary entry."""
     shared_dir(spark)

@@ -5,16 +5,13 @@ row), so parsing is spread over all tasks; bad input is returned beside the
 good records instead of failing the job or hiding good rows.
 
 Writers produce files other tools read: JSON arrays (one array per file,
-each bounded in size) and JSON lines.  A JSON-array target is replaced by
-writing a new generation folder inside it; readers take the newest complete
-generation, so nothing already written is deleted.
+each bounded in size) and JSON lines.  A JSON-array target is replaced: any
+reader of the folder finds the latest write only (``tables.replace_files``).
 """
 
 from __future__ import annotations
 
-import time
-import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +22,7 @@ from admitlake.functions import json_values as J
 from admitlake.functions.frames import keep_where
 from admitlake.functions.text import strip_ws
 from admitlake.schemas import CLEAN_KEYS, ENRICHED_KEYS
-from admitlake.sources.tables import _fs_path
+from admitlake.sources.tables import path_exists, replace_files
 
 # Largest number of objects written into one JSON array file.
 ARRAY_CHUNK_ROWS = 20000
@@ -46,14 +43,15 @@ def _records(body: str | None) -> tuple[list[tuple[int, dict]], str | None]:
     return found, None if found else "no object elements" if items else "empty array"
 
 
-def parse_payloads(payloads: DataFrame, id_col: str = "payload_id", body_col: str = "body",
-                   keys: list[tuple[str, str]] = CLEAN_KEYS) -> DataFrame:
-    """One row per record, and one with a ``reason`` per payload without records.
+def _parse(texts: DataFrame, id_name: str, keys: list[tuple[str, str]],
+           records_of: Callable[..., Iterator[tuple[int | None, dict | str]]]) -> DataFrame:
+    """One row per record or fault of JSON texts, in bounded batches.
 
-    Columns: ``payload_id``, ``position``, ``reason`` and one text per key.  A body is
-    read whole, whatever its length, and its records leave in bounded batches.
+    ``texts`` has an id and the columns that ``records_of`` takes; that yields positions
+    with objects, or with the reason why there is none.  Columns: the id, ``position``,
+    ``reason`` and one text per key.
     """
-    names = ["payload_id", "position", "reason", *[col for col, _ in keys]]
+    names = [id_name, "position", "reason", *[col for col, _ in keys]]
     types = [pa.int64(), pa.int32()] + [pa.string()] * (len(names) - 2)
 
     def batch(rows: list[tuple]) -> pa.RecordBatch:
@@ -62,20 +60,62 @@ def parse_payloads(payloads: DataFrame, id_col: str = "payload_id", body_col: st
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows: list[tuple] = []
         for received in batches:
-            for payload_id, body in zip(*received.columns):
-                found, reason = _records(body.as_py())
-                if reason:
-                    rows.append((payload_id.as_py(), None, reason, *[None] * len(keys)))
-                for position, item in found:
-                    rows.append((payload_id.as_py(), position, None, *[J.as_text(item.get(key)) for _, key in keys]))
+            for text_id, *columns in zip(*received.columns):
+                for position, item in records_of(*[c.as_py() for c in columns]):
+                    reason, item = (item, {}) if isinstance(item, str) else (None, item)
+                    rows.append((text_id.as_py(), position, reason, *[J.as_text(item.get(key)) for _, key in keys]))
                     if len(rows) >= BATCH_ROWS:
                         yield batch(rows)
                         rows = []
         if rows:
             yield batch(rows)
 
-    schema = "payload_id long, position int, " + ", ".join(f"`{name}` string" for name in names[2:])
-    return payloads.select(F.col(id_col).cast("long"), F.col(body_col)).mapInArrow(parse, schema)
+    schema = f"{id_name} long, position int, " + ", ".join(f"`{name}` string" for name in names[2:])
+    return texts.mapInArrow(parse, schema)
+
+
+def _of_value(body: str | None) -> Iterator[tuple[int | None, dict | str]]:
+    found, reason = _records(body)
+    yield from [(None, reason)] if reason else found
+
+
+def _of_file(name: str, body: str | None) -> Iterator[tuple[int | None, dict | str]]:
+    """Objects of a file of JSON lines, or of one JSON value, by its name."""
+    if not name.lower().endswith(".jsonl"):
+        yield from _of_value(body)
+        return
+    body, number, start = body or "", 0, 0
+    while start <= len(body):
+        end = body.find("\n", start)
+        end = len(body) if end < 0 else end
+        line = body[start:end].strip()
+        if line:
+            try:
+                value = J.read_value(line)
+            except ValueError:
+                value = None
+            yield number, value if isinstance(value, dict) else "line is not one JSON object"
+        number, start = number + 1, end + 1
+
+
+def parse_payloads(payloads: DataFrame, id_col: str = "payload_id", body_col: str = "body",
+                   keys: list[tuple[str, str]] = CLEAN_KEYS) -> DataFrame:
+    """One row per record, and one with a ``reason`` per payload without records.
+
+    Columns: ``payload_id``, ``position``, ``reason`` and one text per key.  A body is
+    read whole, whatever its length, and its records leave in bounded batches.
+    """
+    return _parse(payloads.select(F.col(id_col).cast("long"), body_col), "payload_id", keys, _of_value)
+
+
+def parse_output_files(files: DataFrame, keys: list[tuple[str, str]] = ENRICHED_KEYS) -> DataFrame:
+    """One row per record of earlier standardizer output, and one with a ``reason`` per fault.
+
+    ``files`` has ``file_id``, ``file_name`` and ``body``.  Names ending in ``.jsonl`` hold
+    one object per line, others an array or a ``rows`` envelope; ``position`` is the line's
+    or the element's number from 0.  A record has the same texts in every form.
+    """
+    return _parse(files.select(F.col("file_id").cast("long"), "file_name", "body"), "file_id", keys, _of_file)
 
 
 def split_payloads(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -130,18 +170,14 @@ def read_jsonl_records(lines: DataFrame,
 # Writers
 # --------------------------------------------------------------------------
 
-def _generation() -> str:
-    return f"gen-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-
-
 def write_json_array(df: DataFrame, target: str, keys: list[tuple[str, str]],
-                     chunk_rows: int = ARRAY_CHUNK_ROWS) -> str:
-    """Write rows as UTF-8 JSON array files under a new generation of ``target``.
+                     chunk_rows: int = ARRAY_CHUNK_ROWS) -> None:
+    """Replace the files of ``target`` by the rows as UTF-8 JSON arrays.
 
     Objects are serialized in the JVM (``to_json``, nulls kept, non-ASCII as
     characters).  Each partition folds its objects into arrays of at most
     ``chunk_rows`` elements, and ``maxRecordsPerFile=1`` puts every array in a
-    file of its own.  Returns the generation folder written.
+    file of its own.
     """
     objs = df.select(J.to_json_object(keys).alias("o"))
 
@@ -158,36 +194,17 @@ def write_json_array(df: DataFrame, target: str, keys: list[tuple[str, str]],
             yield pd.DataFrame({"value": ["[" + ",".join(buf) + "]"]})
 
     arrays = objs.mapInPandas(fold, "value string")
-    out = f"{target.rstrip('/')}/{_generation()}"
-    arrays.write.option("maxRecordsPerFile", 1).text(out)
-    return out
-
-
-def latest_generation(spark: SparkSession, target: str) -> str | None:
-    """Newest complete generation folder of a JSON-array target."""
-    fs, hpath = _fs_path(spark, target)
-    if not fs.exists(hpath):
-        return None
-    names = sorted(st.getPath().getName() for st in fs.listStatus(hpath)
-                   if st.isDirectory() and st.getPath().getName().startswith("gen-"))
-    for name in reversed(names):
-        folder = f"{target.rstrip('/')}/{name}"
-        f2, p2 = _fs_path(spark, folder + "/_SUCCESS")
-        if f2.exists(p2):
-            return folder
-    return None
+    replace_files(df.sparkSession, target, arrays.write.option("maxRecordsPerFile", 1).text)
 
 
 def read_json_array(spark: SparkSession, target: str,
                     keys: list[tuple[str, str]]) -> DataFrame:
-    """Read the newest generation of JSON array files back as text columns."""
+    """Read a folder of JSON array files back as text columns; an absent one has no rows."""
     schema = T.StructType([T.StructField(key, T.StringType()) for _, key in keys])
-    folder = latest_generation(spark, target)
-    if folder is None:
+    if not path_exists(spark, target):
         return spark.createDataFrame([], T.StructType(
             [T.StructField(col, T.StringType()) for col, _ in keys]))
-    df = spark.read.schema(schema).option("multiLine", "true").option(
-        "pathGlobFilter", "*.txt").json(folder)
+    df = spark.read.schema(schema).option("multiLine", "true").json(target)
     return df.select(*[F.col(f"`{key}`").alias(col) for col, key in keys])
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import contextlib
 import time
 import uuid
+from collections.abc import Callable
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -63,6 +64,35 @@ def scan_table(spark: SparkSession, path: str) -> DataFrame:
     return conform(spark.read.schema(APPLICANTS).parquet(path))
 
 
+def replace_files(spark: SparkSession, target: str, write: Callable[[str], None]) -> None:
+    """Replace what readers find in the folder ``target`` by what ``write(folder)`` writes.
+
+    The new files are complete before any takes its place.  Earlier ones are not deleted:
+    they move to a folder ``_replaced-...`` inside, which Spark's readers skip, so a wrong
+    write can be undone.  Its owner may remove it at any time.
+    """
+    run = uuid.uuid4().hex
+    fs, folder = _fs_path(spark, target)
+    inside = lambda name: _fs_path(spark, f"{target.rstrip('/')}/{name}")[1]
+    seen = lambda path: [st.getPath() for st in fs.listStatus(path) if st.getPath().getName()[0] not in "._"]
+    write(f"{target.rstrip('/')}/_new-{run}")
+    earlier = seen(folder)
+    if earlier:
+        fs.mkdirs(inside(f"_replaced-{run}"))
+    for path, aside in [(p, f"_replaced-{run}/{p.getName()}") for p in earlier] + [
+            (p, p.getName()) for p in seen(inside(f"_new-{run}"))]:
+        if not fs.rename(path, inside(aside)):
+            raise OSError(f"cannot move {path} to {aside}")
+    fs.delete(inside(f"_new-{run}"), True)      # only Spark's marker is left in it
+
+
+def replace_table(spark: SparkSession, rows: DataFrame, table: str) -> DataFrame:
+    """Replace the stored applicants table ``table`` by ``rows``, which may be read from it."""
+    with writer_lock(spark, table):
+        replace_files(spark, table, conform(rows).write.parquet)
+    return scan_table(spark, table)
+
+
 def _lock_owner(fs, lock) -> str | None:
     """The owner named in a lock file; None if it is gone or not yet written."""
     try:
@@ -121,7 +151,7 @@ def max_id(stored: DataFrame) -> DataFrame:
     return stored.agg(F.coalesce(F.max("p_id"), F.lit(0)).cast("long").alias("m"))
 
 
-__all__ = ["scan_table", "append_table", "writer_lock", "conform", "max_id",
+__all__ = ["scan_table", "append_table", "replace_files", "replace_table", "writer_lock", "conform", "max_id",
            "table_exists", "path_exists", "APPLICANT_COLUMNS"]
 
 

@@ -82,12 +82,10 @@ def test_write_json_records_round_trip(spark, root):
     back = jobs.write_json_records(spark, d, target)
     raw = jobs.raw_entries(spark, d).select(*back.columns)
     assert back.exceptAll(raw).count() == 0 and raw.exceptAll(back).count() == 0
-    # Writing again replaces what readers see instead of adding to it.
+    # Writing again replaces what any reader sees instead of adding to it.
     again = jobs.write_json_records(spark, d, target)
-    assert again.count() == raw.count()
-    gen = JR.latest_generation(spark, target)
-    folder = gen.split(":", 1)[1] if gen.startswith("file:") else gen
-    files = glob.glob(f"{folder}/*.txt")
+    assert again.count() == raw.count() == spark.read.option("multiLine", "true").json(target).count()
+    files = glob.glob(f"{target}/part-*")
     assert files
     for f in files:
         assert isinstance(json.load(open(f, encoding="utf-8")), list)
