@@ -13,6 +13,8 @@ What is not rejected is reported.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,21 +49,58 @@ LENGTHS = (24, 32, 48, 64, 128)
 _STEPS = 20     # of the logarithm of a p-value, for counting
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often ``use`` reads it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _blocks(items: Column) -> Column:
+    """The array in pieces of about the square root of its size.
+
+    Appending to an array copies it, and comparing two arrays takes each pair.  Done piece
+    by piece, the time for n items grows with n to the power of 1.5 instead of 2.
+    """
+    def cut(items: Column) -> Column:
+        step = F.ceil(F.sqrt(F.size(items))).cast("int")
+        return F.transform(F.sequence(F.lit(1), F.size(items), step), lambda at: F.slice(items, at, step))
+
+    return _once(items, lambda items: F.when(F.size(items) > 0, cut(items)).otherwise(F.array(items)))
+
+
 def _spans(text: Column, pattern: str) -> Column:
     """Start, end (exclusive) and text of the leftmost non-overlapping matches, in code points."""
-    found = F.regexp_extract_all(text, F.lit(f"({pattern})"), F.lit(1))
-    between = F.split(text, pattern, -1)
     span = "array<struct<start:long,end:long,found:string>>"
+    begin = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(span).alias("spans"))
+    place = lambda start, end, found: F.struct(start.cast("long").alias("start"), end.cast("long").alias("end"), found.alias("found"))
 
     def add(state: Column, one: Column) -> Column:
         start = state["at"] + F.length(one["between"])
         end = start + F.length(one["found"])
-        return F.struct(end.cast("long").alias("at"), F.concat(state["spans"], F.array(F.struct(
-            start.cast("long").alias("start"), end.cast("long").alias("end"), one["found"].alias("found")))).alias("spans"))
+        return F.struct(end.cast("long").alias("at"), F.concat(state["spans"], F.array(place(start, end, one["found"]))).alias("spans"))
+
+    def join(state: Column, block: Column) -> Column:
+        moved = F.transform(block["spans"], lambda s: place(s["start"] + state["at"], s["end"] + state["at"], s["found"]))
+        return F.struct((state["at"] + block["at"]).alias("at"), F.concat(state["spans"], moved).alias("spans"))
+
+    def located(found: Column) -> Column:
+        between = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found))
+        pairs = F.arrays_zip(between.alias("between"), found.alias("found"))
+        counted = F.transform(_blocks(pairs), lambda block: F.aggregate(block, begin, add))
+        return F.when(F.size(found) == 0, F.array().cast(span)).otherwise(F.aggregate(counted, begin, join)["spans"])
+
+    return _once(F.regexp_extract_all(text, F.lit(f"({pattern})"), F.lit(1)), located)
+
+
+def _apart(spans: Column, known: Column) -> Column:
+    """Those of the ordered ``spans`` that overlap none of ``known``."""
+    meets = lambda k, start, end: (k["start"] < end) & (start < k["end"])
+
+    def of_block(block: Column, known: Column) -> Column:
+        near = F.filter(known, lambda k: meets(k, block[0]["start"], F.element_at(block, -1)["end"]))
+        return _once(near, lambda near: F.filter(block, lambda s: ~F.exists(near, lambda k: meets(k, s["start"], s["end"]))))
 
-    pairs = F.arrays_zip(F.slice(between, 1, F.size(found)).alias("between"), found.alias("found"))
-    return F.when(F.size(found) == 0, F.array().cast(span)).otherwise(F.aggregate(
-        pairs, F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(span).alias("spans")), add)["spans"])
+    return _once(known, lambda known: F.when(F.size(known) == 0, spans).otherwise(
+        F.flatten(F.transform(_blocks(spans), lambda block: F.when(F.size(block) == 0, block).otherwise(of_block(block, known))))))
 
 
 def _known(text: Column) -> dict[str, Column]:
@@ -154,12 +193,10 @@ def find_secrets(docs: DataFrame, false_share: float = FALSE_SHARE) -> DataFrame
     """
     text = F.coalesce("text", F.lit(""))
     known = docs.select("doc_id", text.alias("text")).withColumns(_known(F.col("text")))
-    touches = lambda s: F.exists(F.concat("assign", "access", "hex"),
-                                 lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
     lengths = lambda s: sum((F.length(s["found"]) > limit).cast("int") for limit in LENGTHS)
     scanned = known.select(
         "doc_id", "assign", "access", "hex",
-        F.transform(F.filter(_spans(F.col("text"), CANDIDATE), lambda s: ~touches(s)), lambda s: F.struct(
+        F.transform(_apart(_spans(F.col("text"), CANDIDATE), F.concat("assign", "access", "hex")), lambda s: F.struct(
             s["start"].alias("start"), s["end"].alias("end"), lengths(s).alias("lengths"),
             F.log10(F.greatest(randomness(s["found"]), F.lit(1e-300))).alias("log_p"))).alias("candidates")).checkpoint()
 

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from admitlake.functions.frames import broadcast_if_small
 from admitlake.llm.copies import lower_ascii
 
 #: Host and path that a rule covers, and its verdict.
@@ -24,7 +25,8 @@ RULES = (
     ("com", "/de/", "block"),
 )
 FOLLOW = 0.85
-PASSES = 10
+#: Scores are final when a pass moves less than this share of them and reaches no new host.
+TOLERANCE = 0.002
 #: A host is blocked if distrust is more than this share of what reaches it.
 BLOCK_SHARE = 0.5
 
@@ -48,10 +50,12 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, str
 
 
 def host_edges(pages: DataFrame) -> DataFrame:
-    """``a``, ``b`` and ``weight``: pages of host a that link to host b, and domains."""
-    links = (pages.select(F.col("host").alias("a"), F.explode(F.array_distinct(
-        F.regexp_extract_all("html", F.lit(_LINK), F.lit(1)))).alias("b"))
-        .select("a", lower_ascii(F.col("b")).alias("b")).groupBy("a", "b").agg(F.count("*").cast("double").alias("weight")))
+    """``a``, ``b`` and ``weight``: pages of host a that link to host b, and domains.
+
+    ``pages`` has ``host`` and ``links``, the distinct hosts that the page links to.
+    """
+    links = (pages.select(F.col("host").alias("a"), F.explode("links").alias("b"))
+             .groupBy("a", "b").agg(F.count("*").cast("double").alias("weight")))
     hosts = links.select("a").union(links.select("b")).union(pages.select("host")).where("a != ''").distinct()
     labels = F.split("a", r"\.")
     above = F.transform(F.sequence(F.lit(1), F.size(labels) - 1), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
@@ -62,10 +66,10 @@ def host_edges(pages: DataFrame) -> DataFrame:
     return links.where("a != '' and a != b").union(family).groupBy("a", "b").agg(F.sum("weight").alias("weight"))
 
 
-def host_scores(pages: DataFrame, follow: float = FOLLOW, passes: int = PASSES) -> DataFrame:
+def host_scores(pages: DataFrame, follow: float = FOLLOW, tolerance: float = TOLERANCE) -> DataFrame:
     """``host``, ``trust`` and ``distrust``, each adding up to at most 1 over all hosts.
 
-    ``pages`` has ``host``, ``html`` and ``verdict`` (null where no rule fits).
+    ``pages`` has ``host``, ``links`` and ``verdict`` (null where no rule fits).
     """
     edges = host_edges(pages).checkpoint()
     both = edges.select(F.lit("allow").alias("kind"), "a", "b", "weight").union(
@@ -75,13 +79,20 @@ def host_scores(pages: DataFrame, follow: float = FOLLOW, passes: int = PASSES)
     seeds = pages.where("verdict is not null").groupBy(F.col("verdict").alias("kind"), F.col("host").alias("a")).count()
     total = seeds.groupBy("kind").agg(F.sum("count").alias("total"))
     seeds = seeds.join(total, "kind").select("kind", "a", (F.col("count") / F.col("total")).alias("seed")).checkpoint()
-    ranks = seeds.withColumnRenamed("seed", "rank")
-    for i in range(passes):
-        arrived = moves.join(ranks, ["kind", "a"]).select("kind", F.col("b").alias("a"), (F.col("part") * F.col("rank")).alias("rank"))
-        ranks = (arrived.union(seeds.select("kind", "a", (1 - follow) * F.col("seed")))
-                 .groupBy("kind", "a").agg(F.sum("rank").alias("rank")))
-        if i % 3 == 2:
-            ranks = ranks.checkpoint()
+    # What has just arrived at a host adds to its rank and moves on in the next pass.
+    ranks = seeds.select("kind", "a", ((1 - follow) * F.col("seed")).alias("rank"), ((1 - follow) * F.col("seed")).alias("fresh"))
+    while True:
+        for _ in range(3):
+            arrived = moves.join(ranks, ["kind", "a"]).select(
+                "kind", F.col("b").alias("a"), F.lit(None).cast("double").alias("rank"), (F.col("part") * F.col("fresh")).alias("fresh"))
+            ranks = (ranks.select("kind", "a", "rank", F.lit(0.0).alias("fresh")).union(arrived).groupBy("kind", "a")
+                     .agg(F.sum("rank").alias("before"), F.sum("fresh").alias("fresh"))
+                     .select("kind", "a", (F.coalesce("before", F.lit(0.0)) + F.col("fresh")).alias("rank"), "fresh",
+                             F.col("before").isNull().alias("new")))
+        ranks = ranks.checkpoint()
+        moved, new = ranks.agg(F.sum("fresh"), F.count_if("new")).first()
+        if (moved or 0) < tolerance and not new:
+            break
     score = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("rank"))), F.lit(0.0))
     return ranks.groupBy(F.col("a").alias("host")).agg(score("allow").alias("trust"), score("block").alias("distrust"))
 
@@ -96,9 +107,11 @@ def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES,
     ``://`` has an empty host.  Hosts that neither score reaches are allowed.  Repeated rows
     weigh as often as they come.  An empty table gives an empty one.
     """
-    read = pages.select("page_id", "html", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
-    read = read.withColumn("fit", fitting_rule(F.col("host"), F.col("path"), rules))
-    scores = host_scores(read.select("host", "html", "fit.verdict")).withColumnRenamed("host", "of")
+    linked = F.regexp_extract_all(F.coalesce("html", F.lit("")), F.lit(_LINK), F.lit(1))
+    read = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"),
+                        F.array_distinct(F.transform(linked, lower_ascii)).alias("links"))
+    read = read.withColumn("fit", fitting_rule(F.col("host"), F.col("path"), rules)).checkpoint()
+    scores = broadcast_if_small(host_scores(read.select("host", "links", "fit.verdict")).checkpoint()).withColumnRenamed("host", "of")
     by_host = F.when(F.col("distrust") > block_share * (F.col("trust") + F.col("distrust")), "block").otherwise("allow")
-    return read.drop("html").join(scores, F.col("host") == F.col("of"), "left").select(
+    return read.join(scores, F.col("host") == F.col("of"), "left").select(
         "page_id", "host", "path", "fit.rule", F.coalesce("fit.verdict", by_host).alias("verdict"), "trust", "distrust")
