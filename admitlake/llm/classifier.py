@@ -26,19 +26,31 @@ HELD_OUT = 4
 KEEP_FROM = 0.5
 #: Weight of the squared coefficients beside the mean loss.
 PENALTY = 0.001
+#: A fit ends when the loss falls by less than this share, or after so many steps.
+TOLERANCE = 1e-4
+MAX_STEPS = 25
 VIEWS = ("content", "origin")
 _WORD_SLOTS = 128
 _ORIGIN_SLOTS = 128     # for sources and languages
 _ODDS = 30.0            # the largest logarithm of odds
 
 
-def _shares(text: Column, found: Column) -> list[Column]:
+#: Characters by kind: symbols, digits, punctuation, capitals and white space.
+_KINDS = ("#*$%&|<>{}[]\\^~=+_@/", "0123456789", ".,;:!?'\"()-", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", _WHITE)
+
+
+def _coded(text: Column) -> Column:
+    """The text with the number of its kind for each character of ``_KINDS``, and without a-z."""
+    numbers = "".join(str(i) * len(kind) for i, kind in enumerate(_KINDS))
+    return F.translate(text, "".join(_KINDS) + "abcdefghijklmnopqrstuvwxyz", numbers)
+
+
+def _shares(text: Column, coded: Column, found: Column) -> list[Column]:
     """Shares of characters and words of certain kinds."""
     n = F.greatest(F.length(text), F.lit(1)).cast("double")
     count = F.greatest(F.size(found), F.lit(1)).cast("double")
-    share = lambda chars: (F.length(text) - F.length(F.translate(text, chars, ""))) / n
-    return [share("#*$%&|<>{}[]\\^~=+_@/"), share("0123456789"), share(".,;:!?'\"()-"), share("ABCDEFGHIJKLMNOPQRSTUVWXYZ"),
-            share(_WHITE), (F.octet_length(text) - F.length(text)) / n, F.log1p(count) / 10,
+    share = lambda kind: (F.length(coded) - F.length(F.translate(coded, str(kind), ""))) / n
+    return [*[share(kind) for kind in range(len(_KINDS))], (F.octet_length(text) - F.length(text)) / n, F.log1p(count) / 10,
             F.size(F.array_distinct(found)) / count, F.least(n / count, F.lit(50.0)) / 10,
             F.size(F.split(text, "\n")) / count]
 
@@ -46,14 +58,14 @@ def _shares(text: Column, found: Column) -> list[Column]:
 def _features(docs: DataFrame) -> DataFrame:
     """``doc_id`` and an array of numbers per view."""
     text = F.coalesce("text", F.lit(""))
-    read = docs.select("doc_id", text.alias("text"), words(text).alias("words"),
+    read = docs.select("doc_id", text.alias("text"), words(text).alias("words"), _coded(text).alias("coded"),
                        F.array(*[F.concat_ws("=", F.lit(c), c) for c in ("source", "lang")]).alias("names"))
     for column, slots in (("words", _WORD_SLOTS), ("names", _ORIGIN_SLOTS)):
         read = HashingTF(inputCol=column, outputCol=f"{column}_hashed", numFeatures=slots).transform(read)
     count = F.greatest(F.size("words"), F.lit(1))
     hashed = F.transform(vector_to_array("words_hashed", "float32"), lambda n: F.sqrt(n / count).cast("float"))
     size = F.log1p(F.length("text").cast("double")) / 10
-    return read.select("doc_id", F.concat(F.array(*_shares(F.col("text"), F.col("words"))).cast("array<float>"), hashed).alias("content"),
+    return read.select("doc_id", F.concat(F.array(*_shares(F.col("text"), F.col("coded"), F.col("words"))).cast("array<float>"), hashed).alias("content"),
                        F.concat(vector_to_array("names_hashed", "float32"), F.array(size.cast("float"))).alias("origin"))
 
 
@@ -90,7 +102,7 @@ def _odds(rows: DataFrame, view: str, model: LogisticRegressionModel, slope: flo
 def _fit(rows: DataFrame, view: str, penalty: float) -> tuple[LogisticRegressionModel, float, float]:
     """A view's model of ``taught``, with the calibration by the rows that ``calibrates`` marks."""
     learner = LogisticRegression(featuresCol="features", labelCol="taught", rawPredictionCol="raw", probabilityCol="",
-                                 predictionCol="", regParam=penalty)
+                                 predictionCol="", regParam=penalty, tol=TOLERANCE, maxIter=MAX_STEPS)
     vector = array_to_vector(F.col(view).cast("array<double>"))
     model = learner.fit(rows.where("taught is not null").select("taught", vector.alias("features")))
     judged = _odds(rows.where("calibrates").select(view, "mark"), view, model)
