@@ -12,13 +12,15 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from admitlake.functions.frames import broadcast_if_small
 from admitlake.operators import cleaning as C
 from admitlake.operators import loading as L
 from admitlake.operators import names as N
 from admitlake.operators import extraction as X
+from admitlake.operators import updates
 from admitlake.plans import extract, standardize
 from admitlake.streaming import jobs as SJ
-from admitlake.plans.jobs import earlier_output, payload_records, read_output_files
+from admitlake.plans.jobs import earlier_output, payload_records, read, read_output_files
 from admitlake.schemas import APPLICANTS, CLEAN_COLUMNS, ENRICHED_KEYS, RAW_KEYS
 from admitlake.session import fresh_dir, table_path
 from admitlake.sources import json_records as JR
@@ -61,6 +63,15 @@ def restandardize_applicants(spark: SparkSession, tables_dir: str, target: str |
     return replace_table(spark, mended, target or fresh_dir(spark, "tables/restandardized"))
 
 
+def update_applicants(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """The applicants table with results edited since they were loaded, written in place of ``target``."""
+    order = ("written_at", "file_id", "position")
+    files = broadcast_if_small(read(spark, tables_dir, "output_files").select(F.col("file_id").cast("long"), "written_at"))
+    records = C.type_applicants(read_output_files(spark, tables_dir).join(files, "file_id"), keep=list(order))
+    return replace_table(spark, updates.update_applicants(stored(spark, tables_dir), records, order),
+                         target or fresh_dir(spark, "tables/updated"))
+
+
 def _idempotent(spark: SparkSession, tables_dir: str, target: str | None):
     table = applicants_table(spark, tables_dir, target)
     audit_to = f"{table.write_path}_audit"

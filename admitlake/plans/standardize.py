@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from admitlake.functions.text import strip_ws
-from admitlake.operators import curation
+from admitlake.operators import curation, evaluation
 from admitlake.operators import names as N
 from admitlake.plans.jobs import payload_records, raw_entries, read
 from admitlake.schemas import CLEAN_COLUMNS, ENRICHED_KEYS
@@ -95,6 +95,17 @@ def enrich_from_replies(spark: SparkSession, tables_dir: str, target: str | None
     return enriched
 
 
+def compare_name_sources(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Names from stored model replies beside those of the rule split.
+
+    Under ``target``, also writes the percent of replies per verdict as JSON lines.
+    """
+    compared = materialize(spark, evaluation.compare_name_sources(read(spark, tables_dir, "name_replies"), vocab(spark, tables_dir)),
+                           "stage/compared")
+    evaluation.verdict_shares(compared).write.mode("append").json(f"{target or fresh_dir(spark, 'compared')}/shares")
+    return compared
+
+
 def late_entries(spark: SparkSession, tables_dir: str, late_days: int = 30) -> DataFrame:
     """Late and missed entries per scrape pull and university."""
     return curation.late_entries(raw_entries(spark, tables_dir), vocab(spark, tables_dir), late_days)
