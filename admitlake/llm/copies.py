@@ -34,7 +34,8 @@ def _merge_sorted(largest: bool):
         for batch in batches:
             if not batch.num_rows:
                 continue
-            rows = pa.Table.from_batches([batch])
+            # Columns of any nullability, so that what is held of the last batch fits this one.
+            rows = pa.Table.from_arrays(batch.columns, names=batch.schema.names)
             if held is not None:
                 rows = pa.concat_tables([held, rows])
             new = np.ones(rows.num_rows, dtype=bool)

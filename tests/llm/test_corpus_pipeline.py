@@ -30,6 +30,12 @@ def test_one_of_each_group_stays(spark, stage):
     assert after(spark, stage, rows) == Counter([stays, (1, b), (2, e), (3, c), (None, d)])
 
 
+def test_exact_copies_leave_partitions_of_several_batches(spark):
+    docs = spark.range(0, 30_000, 1, 2).selectExpr("id AS doc_id", "concat('t', id % 20000) AS text", "'en' AS lang", "'a' AS source", "3L AS n_chars")
+    stay = corpus_pipeline.drop_exact_copies(spark, docs, "")
+    assert (stay.count(), stay.agg({"doc_id": "min"}).first()[0]) == (20_000, 10_000)
+
+
 def test_mix_takes_rows_without_or_with_repeated_ids(spark):
     rows = [(None, text("a")), (None, text("b")), (3, text("c")), (3, text("c")), (3, text("d")), (4, text("e"))]
     taken = after(spark, corpus_pipeline.mix_sources, rows)
