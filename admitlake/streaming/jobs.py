@@ -28,6 +28,10 @@ from admitlake.sources import json_records as JR
 from admitlake.sources.tables import TableRef, _fs_path, path_exists, writer_lock
 
 
+#: Bytes of new files in a micro-batch.  A batch costs seconds however small it is, so small files share one.
+BATCH_BYTES = 256 << 20
+
+
 def stream_path(spark: SparkSession, path: str) -> str:
     """A file-stream path for ``path``: folders as they are, a single file as
     a one-file glob (file streams need a folder or a pattern)."""
@@ -114,10 +118,10 @@ def stream_outcome_counts(spark: SparkSession, source: str, out: str, checkpoint
 # --------------------------------------------------------------------------
 
 def resume_enrichment(spark: SparkSession, source: str, vocab: DataFrame, out: str,
-                      checkpoint: str, schema, max_files: int = 1) -> DataFrame:
+                      checkpoint: str, schema, batch_bytes: int | None = None) -> DataFrame:
     """Enrich payload records micro-batch by micro-batch; a stopped run
     resumes from its checkpoint without losing or repeating records."""
-    payloads = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    payloads = (spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes or BATCH_BYTES)
                 .parquet(stream_path(spark, source)))
 
     def write(df: DataFrame, batch_id: int) -> None:
@@ -170,7 +174,7 @@ def _last_state(spark: SparkSession, log: str, batch_id: int) -> str | None:
 
 
 def stream_refresh(spark: SparkSession, source: str, page_schema, table: TableRef,
-                   refresh, checkpoint: str, max_files: int = 1) -> DataFrame:
+                   refresh, checkpoint: str, batch_bytes: int | None = None) -> DataFrame:
     """Refresh ``table`` from listing pages arriving as a stream.
 
     ``refresh(pages, base, table, locked, state, stage_at)`` turns one batch
@@ -182,7 +186,7 @@ def stream_refresh(spark: SparkSession, source: str, page_schema, table: TableRe
     one refresh over all pages would, while ids keep growing past everything
     stored.  Returns all rows the stream has appended.
     """
-    pages = (spark.readStream.schema(page_schema).option("maxFilesPerTrigger", max_files)
+    pages = (spark.readStream.schema(page_schema).option("maxBytesPerTrigger", batch_bytes or BATCH_BYTES)
              .parquet(stream_path(spark, source)))
     log = f"{table.write_path}_batches"
     base = TableRef(table.write_path + "_none", table.read_only)

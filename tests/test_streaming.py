@@ -81,7 +81,18 @@ def test_stream_refresh_goes_on_after_a_stop_inside_a_batch(spark, root):
         pass                # the stream has freed the lock
 
 
-def test_stream_refresh_keeps_the_budget_across_batches(spark, root):
+def test_small_files_share_a_batch(spark, root):
+    tables = str(root / "sf0.001")
+    payloads = spark.read.parquet(f"{tables}/entry_payloads.parquet")
+    work = tempfile.mkdtemp(prefix="shared-")
+    payloads.repartition(3).write.parquet(f"{work}/source")
+    SJ.resume_enrichment(spark, f"{work}/source", standardize.vocab(spark, tables), f"{work}/out",
+                         f"{work}/checkpoint", payloads.schema)
+    assert len(SJ._batch_folders(spark, f"{work}/out")) == 1
+
+
+def test_stream_refresh_keeps_the_budget_across_batches(spark, root, monkeypatch):
+    monkeypatch.setattr(SJ, "BATCH_BYTES", 1)       # one file a batch
     tables = str(root / "sf0.01")
     pages = spark.read.parquet(f"{tables}/listing_pages.parquet")
     work = tempfile.mkdtemp(prefix="sbudget-")
