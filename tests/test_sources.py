@@ -137,3 +137,14 @@ def test_values_above_128_mb_are_read_whole():
     # A payload made up for the test: 140 records with a note of a million letters each.
     record = '{"program": "p", "note": "' + "x" * 1_000_000 + '"}'
     assert len(read_value("[" + ",".join([record] * 140) + "]")) == 140
+
+
+def test_json_arrays_are_read_once(spark):
+    folder = tempfile.mkdtemp(prefix="arrays-") + "/a"
+    keys = [("a", "a"), ("b", "b")]
+    rows = spark.range(30_000).selectExpr("cast(id AS string) AS a", "if(id % 2 = 0, null, 'é\\n\"') AS b").coalesce(1)
+    JR.write_json_array(rows, folder, keys)
+    back = JR.read_json_array(spark, folder, keys)
+    assert back.exceptAll(rows).isEmpty() and back.count() == 30_000
+    # The reader of JSON over several lines goes over a large array again and again.
+    assert "Format: JSON" not in back._jdf.queryExecution().executedPlan().toString()
