@@ -68,9 +68,10 @@ def test_infer_names_with_stand_in_model(spark, root):
     texts = {r["program_text"] for r in spark.read.parquet(f"{d}/name_replies.parquet").collect()}
     assert {r["program_text"] for r in out} == texts
     for r in out:
-        messages = json.loads(r["prompt"])
-        assert messages[0]["role"] == "system" and len(messages) == 8
-        assert json.loads(messages[-1]["content"]) == {"program": r["program_text"]}
+        task, table, asked = r["prompt"].split("\n\n")
+        assert task == N.TASK and len(table.split("\n")) == 5
+        heading, text = asked.split("\n")
+        assert heading == "Text:" and json.loads(text) == r["program_text"]
         assert not r["fallback"]
 
 
